@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
-from pagetally.functions.sizing import broadcast_if_bounded, shared_dir
+from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 
 INDEX_COLUMNS = ["period", "url", "codes", "mask", "file_seq"]
 
@@ -41,24 +41,31 @@ def to_postings(index: DataFrame, names: NameList, keys=("period", "url")) -> Da
     )
 
 
-def rank_within(df: DataFrame, by, order: str, rank_col: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, by, order: str, rank_col: str = "rank",
+                work: str | None = None) -> DataFrame:
     """Number rows from 1 in ascending ``order`` within each ``by`` group.
 
     Distributed: rows are range-partitioned on ``(by, order)`` and sorted in
     each partition; a small table of per-partition counts gives each
-    partition's offset. No group has to fit in one task. The numbered rows
-    are checkpointed to the shared folder so both uses see the same
-    partitioning. ``order`` must be unique within a group.
+    partition's offset, so no group has to fit in one task. The numbered
+    rows are written once to ``work`` (a fresh folder under the shared
+    folder by default) and read back, so the counts and the rows see the
+    same partitioning even if tasks are retried. ``order`` must be unique
+    within a group. Pass a materialised input: the range sampling reads it
+    once more.
     """
     by = list(by)
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    work = work or run_folder(spark, "rank")
     keys = [*by, order]
-    numbered = (
+    (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(work)
     )
+    numbered = spark.read.parquet(work)
     spans = numbered.groupBy(*by, "_part").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -156,8 +156,11 @@ def write_summary(spark: SparkSession, folder: str, list_name: str = "default")
 def sort_index(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """Rank each period's index rows by URL in UTF-8 byte order."""
     crawl = Crawl(spark, folder)
-    index = mention_index(crawl, crawl.names(list_name))
-    return rank_within(index.select("period", "url"), ["period"], "url").select("period", "rank", "url")
+    run = run_folder(spark, "sort_index")
+    # The index is written once; ranking reads it twice (sampling, numbering).
+    mention_index(crawl, crawl.names(list_name)).select("period", "url").write.parquet(f"{run}/index")
+    index = spark.read.parquet(f"{run}/index")
+    return rank_within(index, ["period"], "url", work=f"{run}/ranked").select("period", "rank", "url")
 
 
 def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
