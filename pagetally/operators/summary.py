@@ -17,8 +17,9 @@ from pagetally.functions.dictionary import NameList
 from pagetally.functions.masks import combination_literal, label_literal, with_submasks
 
 
-def mask_histogram(index: DataFrame, by=(), mask_col: str = "mask") -> DataFrame:
-    """Pages per exact mask within each group.
+def mask_histogram(index: DataFrame, by=(), mask_col: str = "mask",
+                   weight_col: str | None = None) -> DataFrame:
+    """Pages per exact mask within each group (rows counted, or ``weight_col`` summed).
 
     Mask 0 is not filtered here: it expands to no combination, and a filter
     would be pushed below the projection that computes the mask and repeat
@@ -27,12 +28,15 @@ def mask_histogram(index: DataFrame, by=(), mask_col: str = "mask") -> DataFrame
     by = list(by)
     return (
         index.groupBy(*by, F.col(mask_col).alias("mask"))
-        .agg(F.count(F.lit(1)).alias("pages"))
+        .agg(
+            (F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)).cast("long").alias("pages")
+        )
     )
 
 
 def combination_counts(index: DataFrame, names: NameList, by=(), sizes=None,
-                       groups: DataFrame | None = None, mask_col: str = "mask") -> DataFrame:
+                       groups: DataFrame | None = None, mask_col: str = "mask",
+                       weight_col: str | None = None) -> DataFrame:
     """Rows ``(*by, ordinal, label, count)``: pages whose mask holds each combination.
 
     ``groups`` lists the groups to report (zeros included); by default they
@@ -41,7 +45,7 @@ def combination_counts(index: DataFrame, names: NameList, by=(), sizes=None,
     """
     by = list(by)
     combos = names.combinations(sizes)
-    hist = mask_histogram(index, by, mask_col)
+    hist = mask_histogram(index, by, mask_col, weight_col)
     expanded = with_submasks(hist, "mask", names, sizes).select(
         *by,
         "combo",
@@ -77,9 +81,13 @@ def combination_counts(index: DataFrame, names: NameList, by=(), sizes=None,
 
 
 def summary_report(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None,
-                   mask_col: str = "mask") -> DataFrame:
-    """All ``2**n - 1`` counts in report order: names, pairs, triples, ..."""
-    return combination_counts(index, names, by, None, groups, mask_col)
+                   mask_col: str = "mask", weight_col: str | None = None) -> DataFrame:
+    """All ``2**n - 1`` counts in report order: names, pairs, triples, ...
+
+    With ``weight_col`` the input is already a histogram and its weights
+    are summed instead of rows counted.
+    """
+    return combination_counts(index, names, by, None, groups, mask_col, weight_col)
 
 
 def mention_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None) -> DataFrame:
