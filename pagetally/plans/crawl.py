@@ -61,15 +61,18 @@ class Crawl:
         return self.listings().select("period").distinct()
 
 
-def listed_records(records: DataFrame, listed: DataFrame, columns=None) -> DataFrame:
+def listed_records(records: DataFrame, listed: DataFrame, columns=None,
+                   small: bool = False) -> DataFrame:
     """Records matched to every listing of their file, with period and position.
 
     ``listed`` needs ``uri, period, file_seq``; extra listing columns pass
-    through. Only ``columns`` of the records are read.
+    through. Only ``columns`` of the records are read. ``small`` marks a
+    listing set already known to be tiny (one batch), which is broadcast
+    without counting it first.
     """
     if columns is not None:
         records = records.select("file_path", *[c for c in columns if c != "file_path"])
-    side = broadcast_if_bounded(listed)
+    side = F.broadcast(listed) if small else broadcast_if_bounded(listed)
     return records.join(side.withColumnRenamed("uri", "file_path"), "file_path")
 
 
@@ -83,7 +86,7 @@ def complete_pages(records: DataFrame) -> DataFrame:
 
 
 def tagged_copies(records: DataFrame, listed: DataFrame, names: NameList,
-                  keep_unmentioned: bool = False) -> DataFrame:
+                  keep_unmentioned: bool = False, small: bool = False) -> DataFrame:
     """Complete pages of the listed files, tagged with ``codes`` and ``mask``.
 
     Names are searched before the join, so the text never leaves the scan
@@ -92,7 +95,7 @@ def tagged_copies(records: DataFrame, listed: DataFrame, names: NameList,
     pages = complete_pages(records)
     tagged = with_mentions(pages, names, "text", keep_unmentioned).drop("text")
     listing_cols = [c for c in listed.columns if c not in ("path", "segment", "file_id")]
-    return listed_records(tagged, listed.select(*listing_cols))
+    return listed_records(tagged, listed.select(*listing_cols), small=small)
 
 
 def mention_index(crawl: Crawl, names: NameList, listed: DataFrame | None = None) -> DataFrame:

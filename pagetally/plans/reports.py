@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 from pagetally.functions.text import url_host
 from pagetally.operators import summary as sm
-from pagetally.operators.index import merge_index, rank_within
+from pagetally.operators.compare import compare_periods
+from pagetally.operators.index import rank_within
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
 from pagetally.sinks.writers import read_text_lines, write_summary_csv
@@ -137,6 +138,24 @@ def compare_periods_from_records(spark: SparkSession, folder: str, list_name: st
     return with_ratio(counts).select("period", "ordinal", "label", "count", "ratio")
 
 
+def compare_periods_wide(spark: SparkSession, folder: str, list_name: str = "default",
+                         periods=("CC-MAIN-2014-49", "CC-MAIN-2015-48")) -> DataFrame:
+    """Every combination's count per period side by side, written as the wide comparison CSV.
+
+    The file has header ``Candidate,<period>,...`` and one line per
+    combination in report order; the returned rows are the pivoted counts.
+    """
+    periods = list(periods)
+    wide = compare_periods(period_summary(Crawl(spark, folder), list_name), periods)
+    target = f"{run_folder(spark, 'compare_periods_wide')}/compare"
+    (
+        wide.coalesce(1).sortWithinPartitions("ordinal")
+        .select(F.col("label").alias("Candidate"), *periods)
+        .write.option("header", True).csv(target)
+    )
+    return wide
+
+
 def write_summary(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """Write each period's report as a ``Candidate,count`` CSV; return its lines as read back."""
     crawl = Crawl(spark, folder)

@@ -59,9 +59,15 @@ def index_summary_report(spark: SparkSession, folder: str, list_name: str = "def
     return counts
 
 
-def name_url_lookup(spark: SparkSession, folder: str, full_name: str = "Marta Quell",
-                    crawl: str | None = None, limit: int | None = None) -> DataFrame:
-    """Row keys that posting cells file under ``full_name`` exactly, in key order."""
+def name_url_lookup(spark: SparkSession, folder: str, full_name: str | None = None,
+                    crawl: str | None = None, limit: int | None = None,
+                    list_name: str = "default") -> DataFrame:
+    """Row keys that posting cells file under ``full_name`` exactly, in key order.
+
+    The name defaults to the first name of ``list_name``.
+    """
+    if full_name is None:
+        full_name = sorted(_names(spark, folder, list_name).names, key=lambda n: n.position)[0].full_name
     cells = _cells(spark, folder).where(
         (F.col("family") == F.lit(CODE_FAMILY)) & (F.col("qualifier") == F.lit(full_name))
     )
