@@ -7,14 +7,14 @@ defined over the written store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 from pagetally.functions.text import url_host
 from pagetally.operators import summary as sm
 from pagetally.operators.compare import compare_periods
-from pagetally.operators.index import rank_within
+from pagetally.operators.index import rank_within, to_postings
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
 from pagetally.sinks.writers import read_text_lines, write_summary_csv
@@ -223,3 +223,63 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
         F.coalesce("mentioning", zero).alias("mentioning"),
         F.coalesce("indexed_urls", zero).alias("indexed_urls"),
     )
+
+
+def top_hosts_per_name(spark: SparkSession, folder: str, list_name: str = "default",
+                       top: int = 10) -> DataFrame:
+    """Per period and name, the ``top`` hosts with the most indexed pages naming it.
+
+    Ties are broken by host in byte order. The rank filter lets Spark keep
+    only the first ``top`` rows per group in every task before the shuffle,
+    so a name found on millions of hosts still sends a bounded number of
+    rows per task to the final ranking.
+    """
+    crawl = Crawl(spark, folder)
+    names = crawl.names(list_name)
+    postings = to_postings(mention_index(crawl, names), names).withColumn("host", url_host(F.col("url")))
+    per_host = postings.groupBy("period", "entity", "host").agg(F.count(F.lit(1)).alias("pages"))
+    order = Window.partitionBy("period", "entity").orderBy(F.desc("pages"), F.asc_nulls_last("host"))
+    ranked = per_host.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return ranked.select("period", F.col("entity").alias("full_name"), "rank", "host", "pages")
+
+
+def name_pair_lift(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
+    """Per period and pair of names: pages naming both, each, all, and the lift.
+
+    ``lift = both * pages / (first * second)``: above 1 when the two names
+    share pages more often than their single counts predict; NULL when
+    either name has no page.
+    """
+    crawl = Crawl(spark, folder)
+    names = crawl.names(list_name)
+    index = mention_index(crawl, names)
+    counts = sm.summary_report(index, names, ["period"], crawl.periods())
+    combos = {c.ordinal: c for c in names.combinations()}
+    singles = {c.mask: c.ordinal for c in combos.values() if c.size == 1}
+    pairs = [c for c in combos.values() if c.size == 2]
+    keyed = counts.groupBy("period").agg(
+        F.map_from_entries(F.collect_list(F.struct("ordinal", "count"))).alias("by_ordinal")
+    )
+    # Same index plan as the counts: the merge exchange is computed once and reused.
+    indexed = index.groupBy("period").agg(F.count(F.lit(1)).alias("pages"))
+    rows = []
+    for pair in sorted(pairs, key=lambda c: c.ordinal):
+        low = pair.mask & -pair.mask
+        first, second = singles[low], singles[pair.mask ^ low]
+        rows.append(
+            F.struct(
+                F.lit(pair.ordinal - len(names.names)).alias("ordinal"),
+                F.lit(pair.label).alias("label"),
+                F.col("by_ordinal")[pair.ordinal].alias("both"),
+                F.col("by_ordinal")[first].alias("first"),
+                F.col("by_ordinal")[second].alias("second"),
+            )
+        )
+    exploded = keyed.select("period", F.inline(F.array(*rows)))
+    joined = exploded.join(indexed, "period", "left").withColumn("pages", F.coalesce("pages", F.lit(0)))
+    denominator = F.col("first") * F.col("second")
+    lift = F.when(denominator != 0, F.col("both") * F.col("pages") / denominator)
+    return joined.select(
+        "period", F.col("ordinal").cast("int").alias("ordinal"), "label", "both", "first", "second",
+        F.col("pages").cast("long").alias("pages"), lift.cast("double").alias("lift"),
+    )
