@@ -187,12 +187,12 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
     listed = crawl.listings()
-    records = crawl.wet_records.select(
-        "file_path", "warc_type", "target_uri", "body", "content_length"
-    )
+    records = crawl.wet_records.select("file_path", "warc_type", "body", "content_length")
     is_page = F.col("warc_type") == "conversion"
     body_bytes = F.octet_length(F.col("body"))
-    complete = is_page & F.col("target_uri").isNotNull() & (body_bytes == F.col("content_length"))
+    # Completeness is the byte-length check alone; a page without a URL
+    # still counts as a mentioning page before merging.
+    complete = is_page & (body_bytes == F.col("content_length"))
     measured = records.select(
         "file_path",
         is_page.alias("is_page"),

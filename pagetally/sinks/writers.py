@@ -27,13 +27,15 @@ INDEX_SCHEMA = StructType(
 def write_loads(index_rows: DataFrame, path: str) -> None:
     """Write index rows, one partition per (period, load_id), URL-sorted in files.
 
-    Rows are grouped by load before writing, so each load becomes one task
-    and one file; a load covers at most a few crawl files, which bounds the
-    task. Only the loads present in ``index_rows`` are replaced.
+    Rows are range-partitioned on (period, load_id, url): a task holds a
+    contiguous key range, so a load lands in one file or, when it is large,
+    in several balanced, URL-ordered files, and the file count stays near
+    the number of loads. Only the loads present in ``index_rows`` are
+    replaced.
     """
     (
         index_rows.select("url", "codes", "mask", "file_seq", "period", "load_id")
-        .repartition("period", "load_id")
+        .repartitionByRange("period", "load_id", "url")
         .sortWithinPartitions("period", "load_id", "url")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
