@@ -13,11 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
+from pagetally.functions.sizing import run_folder
 from pagetally.operators.index import lookup_urls, merge_index, rank_within, ranked_urls, to_postings
 from pagetally.operators.mentions import decode_codes, with_mentions
 from pagetally.operators.summary import combination_counts, mention_counts, pair_counts, summary_report
 from pagetally.plans.framing import framed_records, mention_summary_of_pages
-from pagetally.plans.reports import with_ratio
+from pagetally.plans.crawl import Crawl
+from pagetally.plans.reports import period_summary, with_ratio
+from pagetally.sinks.writers import write_summary_csv
 from pagetally.sources import manifest as mf
 from pagetally.sources import sheets as sh
 
@@ -231,3 +234,35 @@ def test_name_list_validation():
         clash.validate()
     assert NameList.of(["Lena Farrow", "Lars Fenwick"], codes=[None, "K"]).validate()
     assert NameList.of(["", "x"]).problems()
+
+
+def test_summary_csv_round_trip(spark, sf001):
+    """Reports written as CSV read back through the sheet reader with the same counts."""
+    counts = period_summary(Crawl(spark, sf001))
+    target = f"{run_folder(spark, 'csv-round-trip')}/summary"
+    write_summary_csv(counts, target)
+    for period in [r["period"] for r in counts.select("period").distinct().collect()]:
+        lines = sh.read_sheet_file(spark, f"{target}/period={period}")
+        back = {(r["line_no"], r["label"], r["count"]) for r in sh.period_sheets(lines).collect()}
+        want = {
+            (r["ordinal"], r["label"], r["count"])
+            for r in counts.where(F.col("period") == period).collect()
+        }
+        assert back == want
+
+
+def test_gzipped_manifest_file(spark):
+    """A made-up gzipped path list keeps its line order and strips trailing blanks."""
+    folder = tempfile.mkdtemp(prefix="pagetally-manifest-")
+    path = os.path.join(folder, "wet.paths.gz")
+    lines = [
+        f"crawl-data/CC-MAIN-2015-48/segments/1.{i}/wet/CC-MAIN-2015-{i:05d}-ip-h.warc.wet.gz" for i in range(5)
+    ]
+    lines[3] += "  \r"
+    with gzip.open(path, "wt") as out:
+        out.write("\n".join(lines) + "\n")
+    read = mf.read_manifest_lines(spark, path, "CC-MAIN-2015-48")
+    listed = mf.listings(read, "s3a://bucket/").orderBy("file_seq").collect()
+    assert [r["file_seq"] for r in listed] == [0, 1, 2, 3, 4]
+    assert listed[3]["path"] == lines[3].rstrip(" \r")
+    assert listed[4]["uri"] == "s3a://bucket/" + lines[4]
