@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 
-INDEX_COLUMNS = ["period", "url", "codes", "mask", "file_seq"]
-
 
 def merge_index(tagged: DataFrame, keys=("period", "url")) -> DataFrame:
     """Keep the winning copy per key: highest ``file_seq``, then ``codes`` by bytes.

@@ -11,7 +11,7 @@ from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 from pagetally.functions.text import strip_trailing_blanks, utf8_length
 from pagetally.operators.index import lookup_urls as lookup, to_postings as explode_postings
 from pagetally.operators.mentions import tag_mentions as tag, with_mentions
-from pagetally.plans.crawl import Crawl, complete_pages, listed_records, mention_index, tagged_copies
+from pagetally.plans.crawl import Crawl, listed_records, mention_index, tagged_copies
 from pagetally.plans.ingest import quarantine_manifest
 from pagetally.sinks.writers import write_postings, write_table
 from pagetally.sources import manifest as mf
@@ -143,8 +143,9 @@ def to_postings(spark: SparkSession, folder: str, list_name: str = "default") ->
     names = crawl.names(list_name)
     postings = explode_postings(mention_index(crawl, names), names)
     periods = [r["period"] for r in crawl.periods().collect()]
-    target = f"{run_folder(spark, 'to_postings')}/postings"
-    write_postings(postings, target, "period", periods)
+    run = run_folder(spark, "to_postings")
+    target = f"{run}/postings"
+    write_postings(postings, target, "period", periods, f"{run}/staged")
     return spark.read.parquet(target).select("period", "url", "entity")
 
 

@@ -18,7 +18,7 @@ from pagetally.operators import summary as sm
 from pagetally.operators.index import ranked_urls, to_postings
 from pagetally.operators.mentions import decode_codes
 from pagetally.plans.crawl import Crawl, mention_index
-from pagetally.sinks.writers import read_loads, write_loads, write_postings, write_summary_csv, write_table
+from pagetally.sinks.writers import write_postings, write_summary_csv, write_table
 from pagetally.sources.index_store import CODE_FAMILY, code_cells, visible_codes
 from pagetally.sources.tables import load
 
@@ -177,8 +177,9 @@ def store_postings_build(spark: SparkSession, folder: str, list_name: str = "def
     cells = _cells(spark, folder)
     postings = store_postings(cells, names)
     crawls = [r["crawl"] for r in code_cells(cells).select("crawl").distinct().collect()]
-    target = f"{run_folder(spark, 'store_postings_build')}/postings"
-    write_postings(postings, target, "crawl", crawls)
+    run = run_folder(spark, "store_postings_build")
+    target = f"{run}/postings"
+    write_postings(postings, target, "crawl", crawls, f"{run}/staged")
     return spark.read.parquet(target).select("crawl", "row_key", "entity")
 
 

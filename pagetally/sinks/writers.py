@@ -91,19 +91,24 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     writer.parquet(path)
 
 
-def write_postings(postings: DataFrame, path: str, group_col: str, groups) -> None:
+def write_postings(postings: DataFrame, path: str, group_col: str, groups, work: str) -> None:
     """Rebuild whole groups (periods or crawls) of postings partitioned by entity.
 
-    Each group's folder is replaced as a unit, so an entity that lost its
-    last page leaves no stale partition behind. ``groups`` lists the group
-    values to rebuild: a handful of crawls, one write each, each reading
-    only its own rows. Range partitioning on (entity, key) keeps files
-    balanced however many pages one name has, and key-ordered for lookups.
+    The postings are first written once to ``work``, partitioned by the
+    group, so their input (the text scan behind the index) is computed a
+    single time. Each group's folder under ``path`` is then replaced as a
+    unit from its own ``work`` partition, so an entity that lost its last
+    page leaves no stale partition behind. ``groups`` lists the group values
+    to rebuild: a handful of crawls. Range partitioning on (entity, key)
+    keeps files balanced however many pages one name has, and key-ordered
+    for lookups.
     """
+    postings.write.mode("errorifexists").partitionBy(group_col).parquet(work)
+    staged = postings.sparkSession.read.schema(postings.schema).parquet(work)
     keys = [c for c in postings.columns if c not in (group_col, "entity")]
     for value in groups:
         (
-            postings.where(F.col(group_col) == F.lit(value))
+            staged.where(F.col(group_col) == F.lit(value))
             .drop(group_col)
             .repartitionByRange("entity", *keys)
             .sortWithinPartitions("entity", *keys)
