@@ -192,33 +192,25 @@ def period_url_churn(spark: SparkSession, folder: str, earlier: str = "CC-MAIN-2
 def duplicate_capture_report(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """URLs captured more than once in a period, and whether the captures disagree.
 
-    Each distinct count is a de-duplication on (key, value) followed by a
-    map-side-combined count, so a URL captured millions of times is split
-    over many tasks rather than gathered in one.
+    One scan of the text and one aggregation per (period, url): Spark plans
+    the distinct counts as a de-duplication on (key, value) followed by
+    map-side-combined counts, so a URL captured millions of times is split
+    over many tasks. The winning codes use the index rule (highest
+    ``(file_seq, codes)`` among mentioning copies) over the same copies.
     """
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
     listed = crawl.listings().select("uri", "period", "file_seq")
-    copies = tagged_copies(crawl.wet_records, listed, names, keep_unmentioned=True).select(
-        "period", "url", "record_id", "file_path", F.coalesce(F.col("codes"), F.lit("")).alias("codes")
+    copies = tagged_copies(crawl.wet_records, listed, names, keep_unmentioned=True)
+    mentioning = F.col("mask") != 0
+    per_url = copies.groupBy("period", "url").agg(
+        F.count_distinct("record_id").alias("copies"),
+        F.count_distinct(F.coalesce(F.col("codes"), F.lit(""))).alias("code_sets"),
+        F.count_distinct("file_path").alias("files"),
+        F.max(F.when(mentioning, F.struct("file_seq", "codes"))).alias("winner"),
     )
-    records = copies.select("period", "url", "record_id").distinct().groupBy("period", "url").agg(
-        F.count(F.lit(1)).alias("copies")
-    ).where(F.col("copies") >= 2)
-    code_sets = copies.select("period", "url", "codes").distinct().groupBy("period", "url").agg(
-        F.count(F.lit(1)).alias("code_sets")
-    )
-    files = copies.select("period", "url", "file_path").distinct().groupBy("period", "url").agg(
-        F.count(F.lit(1)).alias("files")
-    )
-    index = mention_index(crawl, names, crawl.listings()).select(
-        "period", "url", F.col("codes").alias("winning_codes")
-    )
-    return (
-        records.join(code_sets, ["period", "url"])
-        .join(files, ["period", "url"])
-        .join(index, ["period", "url"], "left")
-        .select("period", "url", "copies", "code_sets", "files", "winning_codes")
+    return per_url.where(F.col("copies") >= 2).select(
+        "period", "url", "copies", "code_sets", "files", F.col("winner.codes").alias("winning_codes")
     )
 
 

@@ -187,7 +187,7 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
     listed = crawl.listings()
-    records = crawl.wet_records.select("file_path", "warc_type", "body", "content_length")
+    records = crawl.wet_records.select("file_path", "warc_type", "target_uri", "body", "content_length")
     is_page = F.col("warc_type") == "conversion"
     body_bytes = F.octet_length(F.col("body"))
     # Completeness is the byte-length check alone; a page without a URL
@@ -198,6 +198,7 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
         is_page.alias("is_page"),
         F.when(is_page, body_bytes).alias("bytes"),
         F.when(complete, names.mask_of_text(F.col("body"))).alias("mask"),
+        F.col("target_uri").alias("url"),
     )
     matched = measured.join(
         broadcast_if_bounded(listed.select(F.col("uri").alias("file_path"), "period")), "file_path"
@@ -207,13 +208,13 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
         F.count(F.when(F.col("is_page"), 1)).alias("pages"),
         F.sum("bytes").alias("body_bytes"),
         F.count(F.when(F.col("mask") != 0, 1)).alias("mentioning"),
+        # The index holds one row per distinct URL among complete mentioning
+        # pages, so its size comes from the same scan.
+        F.count_distinct(F.when(F.col("mask") != 0, F.col("url"))).alias("indexed_urls"),
     )
     listing_counts = listed.groupBy("period").agg(F.count(F.lit(1)).alias("listings"))
-    indexed = mention_index(crawl, names, listed).groupBy("period").agg(
-        F.count(F.lit(1)).alias("indexed_urls")
-    )
     zero = F.lit(0).cast("long")
-    report = listing_counts.join(volumes, "period", "left").join(indexed, "period", "left")
+    report = listing_counts.join(volumes, "period", "left")
     return report.select(
         "period",
         F.col("listings").cast("long").alias("listings"),
@@ -248,22 +249,22 @@ def name_pair_lift(spark: SparkSession, folder: str, list_name: str = "default")
 
     ``lift = both * pages / (first * second)``: above 1 when the two names
     share pages more often than their single counts predict; NULL when
-    either name has no page.
+    either name has no page. Counts and totals come from one per-mask
+    histogram of the index.
     """
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
-    index = mention_index(crawl, names)
-    counts = sm.summary_report(index, names, ["period"], crawl.periods())
-    combos = {c.ordinal: c for c in names.combinations()}
-    singles = {c.mask: c.ordinal for c in combos.values() if c.size == 1}
-    pairs = [c for c in combos.values() if c.size == 2]
+    hist = sm.mask_histogram(mention_index(crawl, names), ["period"])
+    counts = sm.summary_report(hist, names, ["period"], crawl.periods(), weight_col="pages")
+    totals = hist.groupBy("period").agg(F.sum("pages").alias("pages"))
+    combos = names.combinations()
+    singles = {c.mask: c.ordinal for c in combos if c.size == 1}
     keyed = counts.groupBy("period").agg(
+        # One entry per combination of the list: bounded by the list size.
         F.map_from_entries(F.collect_list(F.struct("ordinal", "count"))).alias("by_ordinal")
     )
-    # Same index plan as the counts: the merge exchange is computed once and reused.
-    indexed = index.groupBy("period").agg(F.count(F.lit(1)).alias("pages"))
     rows = []
-    for pair in sorted(pairs, key=lambda c: c.ordinal):
+    for pair in sorted((c for c in combos if c.size == 2), key=lambda c: c.ordinal):
         low = pair.mask & -pair.mask
         first, second = singles[low], singles[pair.mask ^ low]
         rows.append(
@@ -276,7 +277,7 @@ def name_pair_lift(spark: SparkSession, folder: str, list_name: str = "default")
             )
         )
     exploded = keyed.select("period", F.inline(F.array(*rows)))
-    joined = exploded.join(indexed, "period", "left").withColumn("pages", F.coalesce("pages", F.lit(0)))
+    joined = exploded.join(totals, "period", "left").withColumn("pages", F.coalesce("pages", F.lit(0)))
     denominator = F.col("first") * F.col("second")
     lift = F.when(denominator != 0, F.col("both") * F.col("pages") / denominator)
     return joined.select(
