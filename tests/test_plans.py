@@ -8,8 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagetally.functions.dictionary import NameList
+from pagetally.operators.index import merge_index
 from pagetally.operators.summary import combination_counts
 from pagetally.plans.crawl import Crawl, mention_index
+from pagetally.plans.records import duplicate_capture_report
+from pagetally.plans.reports import crawl_volume_report, name_pair_lift, summary_report
 from pagetally.plans.store import name_url_lookup
 
 
@@ -91,3 +94,33 @@ def test_combination_never_exceeds_subset(spark, sf001):
         for other, mask in combos.items():
             if mask & combos[ordinal] == mask:
                 assert count <= counts[(period, other)]
+
+
+def _scans_of(df, table: str) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(1 for line in plan.splitlines() if "Scan parquet" in line and table in line) or plan.count(
+        f"{table}.parquet"
+    )
+
+
+def test_reports_scan_the_text_once(spark, sf001):
+    for job in (duplicate_capture_report, crawl_volume_report, summary_report):
+        assert _scans_of(job(spark, sf001), "wet_records") == 1, job.__name__
+    assert _scans_of(name_pair_lift(spark, sf001), "wet_records") <= 2
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 5), st.sampled_from(["M", "O", "MO", "L"])),
+        min_size=1, max_size=30,
+    ),
+    st.integers(min_value=1, max_value=4),
+)
+def test_merging_loads_equals_merging_everything(spark, copies, batch):
+    rows = [("p", url, seq, codes, len(codes), seq // batch) for url, seq, codes in copies]
+    df = spark.createDataFrame(rows, "period string, url string, file_seq bigint, codes string, mask bigint, load bigint")
+    whole = merge_index(df)
+    per_load = merge_index(df, keys=("period", "load", "url"))
+    again = merge_index(per_load)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, again.collect()))
