@@ -1,9 +1,9 @@
-"""Jobs over raw WET files: record framing and the reference-faithful raw summary.
+"""Jobs over raw WET files: record framing and the summary over raw framing.
 
 ``warc`` framing parses each record's header and body; ``raw`` framing keys
 each chunk between ``WARC-Target-URI: `` markers by its first line and
-searches the whole chunk, headers and the next record's start included, the
-way the original ingest did.
+searches the whole chunk, headers and the next record's start included. Raw
+framing reproduces indexes built by splitting files on that marker alone.
 """
 
 from __future__ import annotations

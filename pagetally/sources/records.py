@@ -9,8 +9,8 @@ Two inputs are supported:
 Raw files are split in one of two framings. ``warc`` splits on the record
 boundary ``\\r\\n\\r\\nWARC/1.0\\r\\n``, parses the header, and takes exactly
 ``Content-Length`` bytes of body, flagging bodies that end early. ``raw``
-splits on ``WARC-Target-URI: `` like the original ingest did: a record's key
-is its first line (trailing ``\\r`` kept) and the searched text includes the
+splits on ``WARC-Target-URI: `` only, for compatibility with indexes built
+that way: a record's key is its first line (trailing ``\\r`` kept) and the searched text includes the
 headers and the start of the next record.
 """
 

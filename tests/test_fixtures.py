@@ -189,7 +189,7 @@ def test_warc_framing(spark, wet_file):
     assert [r["count"] for r in report] == [3, 2, 4, 3, 1, 1, 1, 1, 1, 2, 1, 1, 1, 1, 1]
 
 
-def test_raw_framing_keeps_reference_keys(spark, wet_file):
+def test_raw_framing_keys_by_first_line(spark, wet_file):
     pages = framed_records(spark, wet_file, "raw")
     tagged = {r["url"]: r["codes"] for r in with_mentions(pages, CANDIDATES).select("url", "codes").collect()}
     assert tagged["WARC/1.0\r"] == "T"
