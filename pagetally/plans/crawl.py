@@ -20,6 +20,7 @@ from pagetally.functions.text import utf8_length
 from pagetally.operators.index import merge_index
 from pagetally.operators.mentions import with_mentions
 from pagetally.sources import manifest as mf
+from pagetally.sources.records import match_listings
 from pagetally.sources.tables import load
 
 # Object-store prefix that manifest paths are relative to.
@@ -73,7 +74,7 @@ def listed_records(records: DataFrame, listed: DataFrame, columns=None,
     if columns is not None:
         records = records.select("file_path", *[c for c in columns if c != "file_path"])
     side = F.broadcast(listed) if small else broadcast_if_bounded(listed)
-    return records.join(side.withColumnRenamed("uri", "file_path"), "file_path")
+    return match_listings(records, side)
 
 
 def complete_pages(records: DataFrame) -> DataFrame:

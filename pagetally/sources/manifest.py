@@ -74,8 +74,8 @@ def listings(wet_paths: DataFrame, base: str, start: int = 0, end: int | None =
              period: str | None = None) -> DataFrame:
     """Valid manifest rows in the half-open range ``start <= file_seq < end``.
 
-    A path listed twice gives two listings. A run that should skip the
-    first ``n`` lines after line 0 passes ``start = n + 1``.
+    Positions count from 0 and a path listed twice gives two listings; a
+    run resuming after line ``n`` passes ``start = n + 1``.
     """
     rows = manifest(wet_paths, base).where(F.col("valid"))
     if start:
