@@ -42,3 +42,9 @@ def url_host(url: Column) -> Column:
     Kept as is (no case folding, port kept); NULL when there is no ``://``.
     """
     return F.when(url.contains("://"), F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
+
+
+def utc_month(ts: Column) -> Column:
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone; NULL stays NULL."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+    return F.date_format(day, "yyyy-MM")

@@ -16,19 +16,22 @@ from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 
 
-def merge_index(tagged: DataFrame, keys=("period", "url")) -> DataFrame:
+def merge_index(tagged: DataFrame, keys=("period", "url"), carry=()) -> DataFrame:
     """Keep the winning copy per key: highest ``file_seq``, then ``codes`` by bytes.
 
     Rows with a NULL url are skipped. Only rows that mention a name should be
     passed in, so a later copy without mentions never erases an entry.
+    ``carry`` names columns taken from the winning copy; they come after the
+    winning fields, so they only separate copies that tie on those (the
+    highest non-NULL value wins).
     """
-    keys = list(keys)
-    winner = F.max(F.struct("file_seq", "codes", "mask")).alias("w")
+    keys, carry = list(keys), list(carry)
+    winner = F.max(F.struct("file_seq", "codes", "mask", *carry)).alias("w")
     return (
         tagged.where(F.col("url").isNotNull())
         .groupBy(*keys)
         .agg(winner)
-        .select(*keys, "w.codes", "w.mask", "w.file_seq")
+        .select(*keys, "w.codes", "w.mask", "w.file_seq", *[f"w.{c}" for c in carry])
     )
 
 

@@ -77,23 +77,26 @@ def listed_records(records: DataFrame, listed: DataFrame, columns=None,
     return match_listings(records, side)
 
 
-def complete_pages(records: DataFrame) -> DataFrame:
-    """``conversion`` records with a URL whose body has its declared byte length."""
+def complete_pages(records: DataFrame, extra=()) -> DataFrame:
+    """``conversion`` records with a URL whose body has its declared byte length.
+
+    ``extra`` names record columns kept next to the page (such as ``warc_date``).
+    """
     return records.where(
         (F.col("warc_type") == "conversion")
         & F.col("target_uri").isNotNull()
         & (utf8_length(F.col("body")) == F.col("content_length"))
-    ).select("record_id", "file_path", F.col("target_uri").alias("url"), F.col("body").alias("text"))
+    ).select("record_id", "file_path", F.col("target_uri").alias("url"), F.col("body").alias("text"), *extra)
 
 
 def tagged_copies(records: DataFrame, listed: DataFrame, names: NameList,
-                  keep_unmentioned: bool = False, small: bool = False) -> DataFrame:
+                  keep_unmentioned: bool = False, small: bool = False, extra=()) -> DataFrame:
     """Complete pages of the listed files, tagged with ``codes`` and ``mask``.
 
     Names are searched before the join, so the text never leaves the scan
     stage; only mentioning copies continue unless ``keep_unmentioned``.
     """
-    pages = complete_pages(records)
+    pages = complete_pages(records, extra)
     tagged = with_mentions(pages, names, "text", keep_unmentioned).drop("text")
     listing_cols = [c for c in listed.columns if c not in ("path", "segment", "file_id")]
     return listed_records(tagged, listed.select(*listing_cols), small=small)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.sizing import broadcast_if_bounded, run_folder
-from pagetally.functions.text import url_host
+from pagetally.functions.text import url_host, utc_month
 from pagetally.operators import summary as sm
 from pagetally.operators.compare import compare_periods
-from pagetally.operators.index import rank_within, to_postings
+from pagetally.operators.index import merge_index, rank_within, to_postings
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
 from pagetally.sinks.writers import read_text_lines, write_summary_csv
@@ -27,6 +27,26 @@ def mention_counts(spark: SparkSession, folder: str, list_name: str = "default")
     return sm.mention_counts(mention_index(crawl, names), names, ["period"], crawl.periods())
 
 
+def mention_counts_by_capture_month(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
+    """Pages per period, capture month (UTC, ``yyyy-MM``) and name, for trends inside one crawl.
+
+    A page is dated by the capture of its winning copy, the same copy the
+    index keeps; among copies that tie on the index rule the latest capture
+    wins. Months where some page is indexed list every name, zeros
+    included; pages without a capture time fall in a NULL month. Counts come
+    from the per-(period, month, mask) histogram, so the page rows are
+    aggregated once on the map side.
+    """
+    crawl = Crawl(spark, folder)
+    names = crawl.names(list_name)
+    copies = tagged_copies(crawl.wet_records, crawl.listings(), names, extra=("warc_date",))
+    index = merge_index(
+        copies.select("period", "url", "codes", "mask", "file_seq", "warc_date"), carry=("warc_date",)
+    )
+    dated = index.select("period", utc_month(F.col("warc_date")).alias("month"), "mask")
+    return sm.mention_counts(dated, names, ["period", "month"])
+
+
 def pair_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """Pages per period mentioning both names of each pair."""
     crawl = Crawl(spark, folder)
