@@ -11,6 +11,7 @@ from pagetally.functions.sizing import broadcast_if_bounded, run_folder
 from pagetally.functions.text import strip_trailing_blanks, utf8_length
 from pagetally.operators.index import lookup_urls as lookup, to_postings as explode_postings
 from pagetally.operators.mentions import tag_mentions as tag, with_mentions
+from pagetally.operators.redelivery import drop_redelivered
 from pagetally.plans.crawl import Crawl, listed_records, mention_index, tagged_copies
 from pagetally.plans.ingest import quarantine_manifest
 from pagetally.sinks.writers import write_postings, write_table
@@ -60,8 +61,12 @@ def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record id; re-delivered copies are identical."""
-    return Crawl(spark, folder).wet_records.dropDuplicates(["record_id"])
+    """One row per record id; re-delivered copies are identical, so any copy serves.
+
+    Surplus copies are found from record ids and row positions alone and
+    removed in the scan, so page text is not shuffled (see ``drop_redelivered``).
+    """
+    return drop_redelivered(Crawl(spark, folder).wet_records, "record_id")
 
 
 def incomplete_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
