@@ -10,6 +10,7 @@ after a bounded row count.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,25 @@ DEFAULT_LIST = "default"
 
 @dataclass
 class Crawl:
-    """The input tables of one data folder."""
+    """The input tables of one data folder.
+
+    Each table is read once per ``Crawl`` (one schema read), and every plan
+    built from it starts from the same relation.
+    """
 
     spark: SparkSession
     folder: str
     base: str = CRAWL_BASE
 
-    @property
+    @cached_property
     def wet_paths(self) -> DataFrame:
         return load(self.spark, self.folder, "wet_paths")
 
-    @property
+    @cached_property
     def wet_records(self) -> DataFrame:
         return load(self.spark, self.folder, "wet_records")
 
-    @property
+    @cached_property
     def watch_names(self) -> DataFrame:
         return load(self.spark, self.folder, "watch_names")
 
