@@ -90,10 +90,14 @@ def summary_report(index: DataFrame, names: NameList, by=(), groups: DataFrame |
     return combination_counts(index, names, by, None, groups, mask_col, weight_col)
 
 
-def mention_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None) -> DataFrame:
-    """Pages per single name: ``(*by, position, full_name, pages)``."""
+def mention_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None,
+                   weight_col: str | None = None) -> DataFrame:
+    """Pages per single name: ``(*by, position, full_name, pages)``.
+
+    With ``weight_col`` the input is a histogram whose weights are summed.
+    """
     by = list(by)
-    singles = combination_counts(index, names, by, {1}, groups)
+    singles = combination_counts(index, names, by, {1}, groups, weight_col=weight_col)
     positions = {n.full_name: n.position for n in names.names}
     position = F.lit(None).cast("int")
     for full_name, pos in positions.items():

@@ -17,7 +17,7 @@ from pagetally.operators.compare import compare_periods
 from pagetally.operators.index import merge_index, rank_within, to_postings
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
-from pagetally.sinks.writers import read_text_lines, write_summary_csv
+from pagetally.sinks.writers import read_text_lines, stored, write_summary_csv
 
 
 def mention_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
@@ -47,6 +47,42 @@ def mention_counts_by_capture_month(spark: SparkSession, folder: str, list_name:
     return sm.mention_counts(dated, names, ["period", "month"])
 
 
+def mention_rate_per_period(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
+    """Per period and name: indexed pages naming it per million distinct complete page URLs.
+
+    Crawls differ in size, so raw counts grow with the crawl; the rate puts
+    periods on one scale. The denominator counts distinct URLs among the
+    complete pages of the period's listed files (the pages the index could
+    hold). One scan of the text and one aggregation per (period, url) over
+    all complete copies: each URL keeps its winning mentioning copy by the
+    index rule, or none, so the counts equal the index's and the denominator
+    comes from the same shuffle, which carries URLs but never text. The
+    per-(period, mask) histogram is written once and read by both branches.
+    Periods without complete pages have a NULL rate.
+    """
+    crawl = Crawl(spark, folder)
+    names = crawl.names(list_name)
+    copies = tagged_copies(crawl.wet_records, crawl.listings(), names, keep_unmentioned=True)
+    mentioning = F.col("mask") != 0
+    per_url = copies.groupBy("period", "url").agg(
+        F.max(F.when(mentioning, F.struct("file_seq", "codes", "mask"))).alias("w")
+    )
+    hist = stored(
+        sm.mask_histogram(
+            per_url.select("period", F.coalesce(F.col("w.mask"), F.lit(0).cast("long")).alias("mask")), ["period"]
+        ),
+        f"{run_folder(spark, 'mention_rate_per_period')}/histogram",
+    )
+    periods = crawl.periods()
+    counts = sm.mention_counts(hist, names, ["period"], periods, weight_col="pages")
+    totals = hist.groupBy("period").agg(F.sum("pages").alias("complete_urls"))
+    complete = F.coalesce(F.col("complete_urls"), F.lit(0)).cast("long")
+    rate = F.when(complete > 0, (F.col("pages") * F.lit(1_000_000)).cast("double") / complete.cast("double"))
+    return counts.join(totals, "period", "left").select(
+        "period", "position", "full_name", "pages", complete.alias("complete_urls"), rate.alias("per_million")
+    )
+
+
 def pair_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """Pages per period mentioning both names of each pair."""
     crawl = Crawl(spark, folder)
@@ -274,7 +310,12 @@ def name_pair_lift(spark: SparkSession, folder: str, list_name: str = "default")
     """
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
-    hist = sm.mask_histogram(mention_index(crawl, names), ["period"])
+    # The histogram (at most 2**n rows per period) is written once, so the
+    # counts and the totals read it without scanning the text twice.
+    hist = stored(
+        sm.mask_histogram(mention_index(crawl, names), ["period"]),
+        f"{run_folder(spark, 'name_pair_lift')}/histogram",
+    )
     counts = sm.summary_report(hist, names, ["period"], crawl.periods(), weight_col="pages")
     totals = hist.groupBy("period").agg(F.sum("pages").alias("pages"))
     combos = names.combinations()

@@ -116,3 +116,14 @@ def write_postings(postings: DataFrame, path: str, group_col: str, groups, work:
             .partitionBy("entity")
             .parquet(f"{path}/{group_col}={value}")
         )
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (a fresh folder) and return it read back.
+
+    Used for small intermediate tables that several branches of a report
+    read: the work behind them (such as a text scan) runs in one job, and
+    retries of later stages read the same rows.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

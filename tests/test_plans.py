@@ -12,7 +12,7 @@ from pagetally.operators.index import merge_index
 from pagetally.operators.summary import combination_counts
 from pagetally.plans.crawl import Crawl, mention_index
 from pagetally.plans.records import duplicate_capture_report
-from pagetally.plans.reports import crawl_volume_report, name_pair_lift, summary_report
+from pagetally.plans.reports import crawl_volume_report, mention_rate_per_period, name_pair_lift, summary_report
 from pagetally.plans.store import name_url_lookup
 
 
@@ -106,7 +106,10 @@ def _scans_of(df, table: str) -> int:
 def test_reports_scan_the_text_once(spark, sf001):
     for job in (duplicate_capture_report, crawl_volume_report, summary_report):
         assert _scans_of(job(spark, sf001), "wet_records") == 1, job.__name__
-    assert _scans_of(name_pair_lift(spark, sf001), "wet_records") <= 2
+    # These write their small histogram in the one job that scans the text;
+    # what they return reads only that histogram.
+    for job in (name_pair_lift, mention_rate_per_period):
+        assert _scans_of(job(spark, sf001), "wet_records") == 0, job.__name__
 
 
 @settings(max_examples=3, deadline=None)
