@@ -161,25 +161,27 @@ def summary_by_host(spark: SparkSession, folder: str, list_name: str = "default"
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
     index = mention_index(crawl, names).withColumn("host", url_host(F.col("url")))
-    return sm.summary_report(index, names, ["period", "host"])
+    # The per-(period, host, mask) histogram gives both the reported hosts
+    # and the counts; it is written once so the text is scanned once.
+    hist = stored(
+        sm.mask_histogram(index, ["period", "host"]), f"{run_folder(spark, 'summary_by_host')}/histogram"
+    )
+    return sm.summary_report(hist, names, ["period", "host"], weight_col="pages")
 
 
 def with_ratio(counts: DataFrame, by=()) -> DataFrame:
     """Add ``ratio = count / largest count`` within ``by`` (all rows when empty).
 
-    NULL when that largest count is 0. The maxima form a table with one row
-    per group, joined back on the group keys (a constant key when ``by`` is
-    empty).
+    NULL when that largest count is 0. The largest count is a window
+    maximum, so the counts are computed once. A counts table holds one row
+    per label and group (a few dozen per period), so even the single
+    window of an empty ``by`` stays small.
     """
     by = list(by)
-    if by:
-        maxima = counts.groupBy(*by).agg(F.max("count").alias("_largest"))
-        joined = counts.join(broadcast_if_bounded(maxima), by, "left")
-    else:
-        maxima = counts.agg(F.max("count").alias("_largest")).withColumn("_k", F.lit(1))
-        joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(maxima), "_k", "left").drop("_k")
-    ratio = F.when(F.col("_largest") != 0, F.col("count") / F.col("_largest"))
-    return joined.withColumn("ratio", ratio.cast("double")).drop("_largest")
+    window = Window.partitionBy(*by) if by else Window.partitionBy()
+    largest = F.max("count").over(window)
+    ratio = F.when(largest != 0, F.col("count") / largest)
+    return counts.withColumn("ratio", ratio.cast("double"))
 
 
 def relative_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:

@@ -12,7 +12,15 @@ from pagetally.operators.index import merge_index
 from pagetally.operators.summary import combination_counts
 from pagetally.plans.crawl import Crawl, mention_index
 from pagetally.plans.records import duplicate_capture_report
-from pagetally.plans.reports import crawl_volume_report, mention_rate_per_period, name_pair_lift, summary_report
+from pagetally.plans.reports import (
+    compare_periods_from_records,
+    crawl_volume_report,
+    mention_rate_per_period,
+    name_pair_lift,
+    relative_counts,
+    summary_by_host,
+    summary_report,
+)
 from pagetally.plans.store import name_url_lookup
 
 
@@ -104,11 +112,12 @@ def _scans_of(df, table: str) -> int:
 
 
 def test_reports_scan_the_text_once(spark, sf001):
-    for job in (duplicate_capture_report, crawl_volume_report, summary_report):
+    for job in (duplicate_capture_report, crawl_volume_report, summary_report, relative_counts,
+                compare_periods_from_records):
         assert _scans_of(job(spark, sf001), "wet_records") == 1, job.__name__
     # These write their small histogram in the one job that scans the text;
     # what they return reads only that histogram.
-    for job in (name_pair_lift, mention_rate_per_period):
+    for job in (name_pair_lift, mention_rate_per_period, summary_by_host):
         assert _scans_of(job(spark, sf001), "wet_records") == 0, job.__name__
 
 
