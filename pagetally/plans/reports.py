@@ -123,7 +123,7 @@ def crawl_mention_summary(spark: SparkSession, folder: str, list_name: str = "de
     quarantine_manifest(crawl, f"{run}/quarantine/manifest")
     ingest_loads(crawl, names, f"{run}/index", crawl.listings())
     index = visible_index(spark, f"{run}/index")
-    counts = sm.summary_report(index, names, ["period"], crawl.periods())
+    counts = stored(sm.summary_report(index, names, ["period"], crawl.periods()), f"{run}/counts")
     write_summary_csv(counts, f"{run}/summary")
     return counts
 
@@ -204,8 +204,10 @@ def compare_periods_wide(spark: SparkSession, folder: str, list_name: str = "def
     combination in report order; the returned rows are the pivoted counts.
     """
     periods = list(periods)
-    wide = compare_periods(period_summary(Crawl(spark, folder), list_name), periods)
-    target = f"{run_folder(spark, 'compare_periods_wide')}/compare"
+    run = run_folder(spark, "compare_periods_wide")
+    # Stored once: the CSV and the returned rows come from one text scan.
+    wide = stored(compare_periods(period_summary(Crawl(spark, folder), list_name), periods), f"{run}/wide")
+    target = f"{run}/compare"
     (
         wide.coalesce(1).sortWithinPartitions("ordinal")
         .select(F.col("label").alias("Candidate"), *periods)

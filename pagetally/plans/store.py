@@ -18,7 +18,7 @@ from pagetally.operators import summary as sm
 from pagetally.operators.index import ranked_urls, to_postings
 from pagetally.operators.mentions import decode_codes
 from pagetally.plans.crawl import Crawl, mention_index
-from pagetally.sinks.writers import write_postings, write_summary_csv, write_table
+from pagetally.sinks.writers import stored, write_postings, write_summary_csv, write_table
 from pagetally.sources.index_store import CODE_FAMILY, code_cells, visible_codes
 from pagetally.sources.tables import load
 
@@ -54,8 +54,9 @@ def index_summary_report(spark: SparkSession, folder: str, list_name: str = "def
     cells = _cells(spark, folder)
     keys = visible_masks(cells, names)
     crawls = code_cells(cells).select("crawl").distinct()
-    counts = sm.summary_report(keys, names, ["crawl"], crawls)
-    write_summary_csv(counts, f"{run_folder(spark, 'index_summary_report')}/summary", "crawl")
+    run = run_folder(spark, "index_summary_report")
+    counts = stored(sm.summary_report(keys, names, ["crawl"], crawls), f"{run}/counts")
+    write_summary_csv(counts, f"{run}/summary", "crawl")
     return counts
 
 
