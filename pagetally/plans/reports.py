@@ -44,7 +44,13 @@ def mention_counts_by_capture_month(spark: SparkSession, folder: str, list_name:
         copies.select("period", "url", "codes", "mask", "file_seq", "warc_date"), carry=("warc_date",)
     )
     dated = index.select("period", utc_month(F.col("warc_date")).alias("month"), "mask")
-    return sm.mention_counts(dated, names, ["period", "month"])
+    # The histogram gives both the reported months and the counts; it is
+    # written once so the text is scanned once.
+    hist = stored(
+        sm.mask_histogram(dated, ["period", "month"]),
+        f"{run_folder(spark, 'mention_counts_by_capture_month')}/histogram",
+    )
+    return sm.mention_counts(hist, names, ["period", "month"], weight_col="pages")
 
 
 def mention_rate_per_period(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:

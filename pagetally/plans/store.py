@@ -81,22 +81,25 @@ def posting_counts_store(spark: SparkSession, folder: str, list_name: str = "def
     """Per crawl and name, distinct row keys with a posting cell for that exact name."""
     names = _names(spark, folder, list_name)
     cells = _cells(spark, folder)
-    crawls = cells.select("crawl").distinct()
-    wanted = [n.full_name for n in names.names]
-    postings = (
-        cells.where((F.col("family") == F.lit(CODE_FAMILY)) & F.col("qualifier").isin(wanted))
-        .select("crawl", F.col("qualifier").alias("full_name"), "row_key")
-        .distinct()
-        .groupBy("crawl", "full_name")
-        .agg(F.count(F.lit(1)).alias("pages"))
+    # A full name listed twice (under two codes) still gives one row.
+    wanted = list(dict.fromkeys(n.full_name for n in names.names))
+    # One pass over the store: a posting cell keeps its name and key, every
+    # other cell becomes a name-less marker of its crawl (so crawls without
+    # postings still get zero rows). After removing repeats, one row per
+    # crawl holds a count per name.
+    posting = (F.col("family") == F.lit(CODE_FAMILY)) & F.col("qualifier").isin(wanted)
+    keyed = cells.select(
+        "crawl",
+        F.when(posting, F.col("qualifier")).alias("full_name"),
+        F.when(posting, F.col("row_key")).alias("row_key"),
+    ).distinct()
+    per_crawl = keyed.groupBy("crawl").agg(
+        *[F.count(F.when(F.col("full_name") == F.lit(w), F.lit(1))).alias(f"_n{i}") for i, w in enumerate(wanted)]
     )
-    grid = crawls.select("crawl", F.explode(F.array(*[F.lit(w) for w in wanted])).alias("full_name"))
-    zeros = grid.withColumn("pages", F.lit(0).cast("long"))
-    return (
-        zeros.unionByName(postings)
-        .groupBy("crawl", "full_name")
-        .agg(F.sum("pages").cast("long").alias("pages"))
+    rows = F.array(
+        *[F.struct(F.lit(w).alias("full_name"), F.col(f"_n{i}").cast("long").alias("pages")) for i, w in enumerate(wanted)]
     )
+    return per_crawl.select("crawl", F.inline(rows))
 
 
 def index_layout_reconcile(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
