@@ -15,13 +15,14 @@ from pagetally.plans.records import duplicate_capture_report
 from pagetally.plans.reports import (
     compare_periods_from_records,
     crawl_volume_report,
+    mention_counts_by_capture_month,
     mention_rate_per_period,
     name_pair_lift,
     relative_counts,
     summary_by_host,
     summary_report,
 )
-from pagetally.plans.store import name_url_lookup
+from pagetally.plans.store import name_url_lookup, posting_counts_store
 
 
 def _plan(df) -> str:
@@ -117,8 +118,9 @@ def test_reports_scan_the_text_once(spark, sf001):
         assert _scans_of(job(spark, sf001), "wet_records") == 1, job.__name__
     # These write their small histogram in the one job that scans the text;
     # what they return reads only that histogram.
-    for job in (name_pair_lift, mention_rate_per_period, summary_by_host):
+    for job in (name_pair_lift, mention_rate_per_period, summary_by_host, mention_counts_by_capture_month):
         assert _scans_of(job(spark, sf001), "wet_records") == 0, job.__name__
+    assert _scans_of(posting_counts_store(spark, sf001), "index_cells") == 1
 
 
 @settings(max_examples=3, deadline=None)
