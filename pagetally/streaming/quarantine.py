@@ -31,7 +31,7 @@ def failing_records(records: DataFrame) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, source: str, schema: StructType, table: str,
-                      checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+                      checkpoint: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Append each trigger's new failing records to ``table`` (partitioned by trigger)."""
     failing = failing_records(record_stream(spark, source, schema, files_per_trigger)).dropDuplicates(
         ["record_id"]
