@@ -70,9 +70,14 @@ def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incomplete_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write records that cannot be searched whole (body kept) to a quarantine table."""
+    """Write records that cannot be searched whole (body kept) to a quarantine table.
+
+    Re-delivered copies are dropped first by their row positions, so the
+    bodies are written without being shuffled, however many records fail.
+    """
     target = f"{run_folder(spark, 'incomplete_record_quarantine')}/quarantine"
-    write_table(rec.incomplete_records(Crawl(spark, folder).wet_records), target)
+    records = drop_redelivered(Crawl(spark, folder).wet_records, "record_id")
+    write_table(rec.incomplete_records(records), target)
     return spark.read.parquet(target).select(
         "record_id", "file_path", "url", "content_length", "body_bytes", "reason"
     )

@@ -125,8 +125,10 @@ def incomplete_records(records: DataFrame) -> DataFrame:
     """``conversion`` records that cannot be searched as whole pages.
 
     Reasons, first that applies: ``no_uri``, ``short_body``, ``long_body``.
-    Copies of a record (same ``record_id``) collapse to one row; the body is
-    kept so the rows can be written to a quarantine table.
+    The body is kept so the rows can be written to a quarantine table.
+    Pass records with one row per ``record_id`` (``drop_redelivered``
+    removes re-delivered copies without shuffling bodies); a row is kept
+    per input row.
     """
     body_bytes = utf8_length(F.col("body"))
     reason = (
@@ -143,4 +145,4 @@ def incomplete_records(records: DataFrame) -> DataFrame:
         reason.alias("reason"),
         "body",
     ).where(F.col("reason").isNotNull())
-    return failing.dropDuplicates(["record_id"])
+    return failing
