@@ -86,7 +86,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     texts have none. Rows with equal ids count as one document.
     """
     lines = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
-    digests = lines.where(F.size("lines") > 0).select(
+    digests = lines.select(
         id_col,
         F.posexplode(F.concat(
             F.array(text_digest(F.col("lines"))), F.transform("lines", lambda x: F.sha2(x, 256))
