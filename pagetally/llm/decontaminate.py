@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.functions.sizing import run_folder
+
 SHINGLE = 5
 SIMILARITY = 0.75
 # Fingerprints have 60 bits: 15 blocks of 4, one more than the radius.
@@ -35,13 +37,15 @@ def words_of(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def shingle_at(words: str, at: str) -> str:
-    """SQL for the hash of the shingle that starts at the zero-based place ``at``."""
-    return f"xxhash64({', '.join(f'get({words}, {at} + {i})' for i in range(SHINGLE))})"
-
-
 def shingles_of(words: str) -> Column:
-    return F.expr(f"transform(sequence(0, size({words}) - {SHINGLE}), i -> {shingle_at(words, 'i')})")
+    """The hash of each run of five words; an empty array for fewer words.
+
+    The one-element transform names the words' hashes, so that each is made once.
+    """
+    run = ", ".join(f"get(hashes, i + {k})" for k in range(SHINGLE))
+    return F.expr(
+        f"transform(array(transform({words}, w -> xxhash64(w))), hashes -> if(size(hashes) < {SHINGLE},"
+        f" array(), transform(sequence(0, size(hashes) - {SHINGLE}), i -> xxhash64({run}))))[0]")
 
 
 def fingerprint(words: str) -> Column:
@@ -63,7 +67,7 @@ def with_blocks(df: DataFrame) -> DataFrame:
         F.shiftrightunsigned("print", b * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
         for b in range(BLOCKS)
     ]
-    return df.select("*", F.posexplode(F.array(*parts)).alias("block", "part"))
+    return df.select("*", F.posexplode_outer(F.array(*parts)).alias("block", "part"))
 
 
 def passages(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -100,9 +104,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = passages(benchmark, item_id_col, item_text_col)
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     portions = -(-total // PORTION) or 1
-    words = docs.select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     found = [
-        _find(words, items.where(F.pmod(F.hash("item"), F.lit(portions)) == p))
+        _find(texts, items.where(F.pmod(F.hash("item"), F.lit(portions)) == p))
         for p in range(portions)
     ]
     return reduce(DataFrame.unionByName, found).groupBy("doc", "item").agg(
@@ -110,18 +114,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ).select(F.col("doc").alias(id_col), F.col("item").alias("item_id"), "similarity")
 
 
-def _find(words: DataFrame, items: DataFrame) -> DataFrame:
-    # A run of equal shingles gives one window: where the shingle before it
-    # matches as well, the window has been made already.
-    anchors = items.select("length", F.posexplode("shingles").alias("at", "shingle"), "shingles").select(
-        "length", "at", "shingle", F.expr("get(shingles, at - 1)").alias("previous")).distinct()
-    places = words.select("doc", "words", F.explode(
-        F.expr(f"if(size(words) < {SHINGLE}, array(), sequence(0, size(words) - {SHINGLE}))")
-    ).alias("place")).withColumn("shingle", F.expr(shingle_at("words", "place")))
-    windows = places.join(F.broadcast(anchors), "shingle").where(
-        F.expr(f"previous is null or place = 0 or previous != {shingle_at('words', '(place - 1)')}")
-    ).select("doc", "length", F.expr(
-        "slice(words, greatest(place - at, 0) + 1, length)").alias("window"))
+def _find(texts: DataFrame, items: DataFrame) -> DataFrame:
+    # Outer explodes, because for inner ones Spark evaluates the array once more to drop empty ones.
+    anchors = items.select("length", F.posexplode("shingles").alias("at", "shingle")).distinct()
+    places = texts.select("doc", words_of(F.col("text")).alias("words")).select(
+        "doc", F.posexplode_outer(shingles_of("words")).alias("place", "shingle"))
+    spans = places.join(F.broadcast(anchors), "shingle").select(
+        "doc", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "length"
+    ).distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    # Only documents that share a shingle with the benchmark are cut into windows.
+    folder = run_folder(texts.sparkSession, "benchmark-spans")
+    spans.write.parquet(folder)
+    spans = texts.sparkSession.read.parquet(folder)
+    windows = texts.join(spans, "doc").select(
+        "doc", "spans", words_of(F.col("text")).alias("words")
+    ).select("doc", F.explode_outer(F.expr(
+        "transform(spans, s -> struct(s.length, slice(words, s.start + 1, s.length) as window))"
+    )).alias("span")).select("doc", "span.length", "span.window")
     prints = with_blocks(windows.where(F.size("window") >= SHINGLE)
                          .withColumn("print", fingerprint("window")))
     targets = with_blocks(items).select(

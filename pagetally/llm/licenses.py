@@ -88,7 +88,8 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     lines = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
     digests = lines.select(
         id_col,
-        F.posexplode(F.concat(
+        # Outer, because for an inner one Spark makes all digests twice to drop empty arrays.
+        F.posexplode_outer(F.concat(
             F.array(text_digest(F.col("lines"))), F.transform("lines", lambda x: F.sha2(x, 256))
         )).alias("place", "digest"),
     )
