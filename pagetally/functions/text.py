@@ -31,9 +31,9 @@ def unquote(field: Column) -> Column:
 
 
 def parse_int(text: Column) -> Column:
-    """Base-10 integer after trimming spaces; NULL when not a number."""
+    """Base-10 integer after trimming spaces; NULL when not a number or beyond 64 bits."""
     trimmed = F.btrim(text, F.lit(" "))
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,18}\z"), trimmed.cast("long"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("long"))
 
 
 def url_host(url: Column) -> Column:

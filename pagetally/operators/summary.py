@@ -98,10 +98,9 @@ def mention_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame |
     """
     by = list(by)
     singles = combination_counts(index, names, by, {1}, groups, weight_col=weight_col)
-    positions = {n.full_name: n.position for n in names.names}
-    position = F.lit(None).cast("int")
-    for full_name, pos in positions.items():
-        position = F.when(F.col("label") == F.lit(full_name), F.lit(pos)).otherwise(position)
+    # Single names come first in the report, so the ordinal tells names with equal text apart.
+    positions = F.array(*[F.lit(p) for p in sorted(n.position for n in names.names)])
+    position = F.element_at(positions, F.col("ordinal").cast("int"))
     return singles.select(
         *by, position.cast("int").alias("position"), F.col("label").alias("full_name"),
         F.col("count").alias("pages"),

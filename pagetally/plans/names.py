@@ -21,7 +21,7 @@ def resolved_names(watch_names: DataFrame) -> DataFrame:
 
 def list_verdicts(names: DataFrame) -> DataFrame:
     """Per list: valid when codes are single characters and distinct (case-sensitive),
-    names non-empty, positions distinct and within a 63-bit mask, and at most 63 names."""
+    names non-empty, positions distinct, and at most 63 names."""
     return names.groupBy("list_name").agg(
         (
             (F.count(F.lit(1)) <= F.lit(MAX_NAMES))
@@ -29,7 +29,6 @@ def list_verdicts(names: DataFrame) -> DataFrame:
             & (F.count_distinct("code") == F.count(F.lit(1)))
             & F.bool_and(F.col("code").isNotNull() & (F.char_length("code") == 1))
             & F.bool_and(F.char_length("full_name") > 0)
-            & F.bool_and((F.col("position") >= 0) & (F.col("position") < F.lit(MAX_NAMES)))
         ).alias("valid")
     )
 

@@ -156,7 +156,7 @@ def to_postings(spark: SparkSession, folder: str, list_name: str = "default") ->
     run = run_folder(spark, "to_postings")
     target = f"{run}/postings"
     write_postings(postings, target, "period", periods, f"{run}/staged")
-    return spark.read.parquet(target).select("period", "url", "entity")
+    return spark.read.schema(postings.schema).parquet(target).select("period", "url", "entity")
 
 
 def lookup_urls(spark: SparkSession, folder: str, full_name: str | None = None,

@@ -203,16 +203,18 @@ def compare_periods_from_records(spark: SparkSession, folder: str, list_name: st
 
 
 def compare_periods_wide(spark: SparkSession, folder: str, list_name: str = "default",
-                         periods=("CC-MAIN-2014-49", "CC-MAIN-2015-48")) -> DataFrame:
+                         periods=None) -> DataFrame:
     """Every combination's count per period side by side, written as the wide comparison CSV.
 
     The file has header ``Candidate,<period>,...`` and one line per
     combination in report order; the returned rows are the pivoted counts.
+    Without ``periods``, every crawl of the manifests has a column.
     """
-    periods = list(periods)
+    crawl = Crawl(spark, folder)
+    periods = list(periods or sorted(r["period"] for r in crawl.periods().collect()))
     run = run_folder(spark, "compare_periods_wide")
     # Stored once: the CSV and the returned rows come from one text scan.
-    wide = stored(compare_periods(period_summary(Crawl(spark, folder), list_name), periods), f"{run}/wide")
+    wide = stored(compare_periods(period_summary(crawl, list_name), periods), f"{run}/wide")
     target = f"{run}/compare"
     (
         wide.coalesce(1).sortWithinPartitions("ordinal")

@@ -184,7 +184,7 @@ def store_postings_build(spark: SparkSession, folder: str, list_name: str = "def
     run = run_folder(spark, "store_postings_build")
     target = f"{run}/postings"
     write_postings(postings, target, "crawl", crawls, f"{run}/staged")
-    return spark.read.parquet(target).select("crawl", "row_key", "entity")
+    return spark.read.schema(postings.schema).parquet(target).select("crawl", "row_key", "entity")
 
 
 def upsert_index_store(spark: SparkSession, folder: str, list_name: str = "default",
@@ -213,4 +213,4 @@ def upsert_index_store(spark: SparkSession, folder: str, list_name: str = "defau
     target = store or f"{run_folder(spark, 'upsert_index_store')}/store"
     version = f"{target}/version={run_folder(spark, 'v').rsplit('/', 1)[-1]}"
     merged.write.mode("errorifexists").partitionBy("period").parquet(version)
-    return spark.read.parquet(version).select("period", "url", "codes", "mask", "source")
+    return spark.read.schema(merged.schema).parquet(version).select("period", "url", "codes", "mask", "source")
