@@ -174,7 +174,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, dictionary: by
     source = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("_words"))
     encoded = encode_documents(source, tokenizer_json, end_id, "_words", drop=["_words"])
-    records = encoded.mapInArrow(run, "key long, record binary")
+    # Finding the ranges reads all records once more, so they are stored rather than encoded twice.
+    encoded.mapInArrow(run, "key long, record binary").write.parquet(f"{path}-records")
+    records = docs.sparkSession.read.parquet(f"{path}-records")
     ordered = records.repartitionByRange("key").sortWithinPartitions("key")
     ordered.select(F.col("record").cast("string")).write.option(
         "lineSep", END_FRAME.decode("ascii")).text(path)
