@@ -17,7 +17,7 @@ from pagetally.operators.compare import compare_periods
 from pagetally.operators.index import merge_index, rank_within, to_postings
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
-from pagetally.sinks.writers import read_text_lines, stored, write_summary_csv
+from pagetally.sinks.writers import PLAIN_CSV, read_text_lines, stored, write_summary_csv
 
 
 def mention_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
@@ -219,7 +219,7 @@ def compare_periods_wide(spark: SparkSession, folder: str, list_name: str = "def
     (
         wide.coalesce(1).sortWithinPartitions("ordinal")
         .select(F.col("label").alias("Candidate"), *periods)
-        .write.option("header", True).csv(target)
+        .write.options(**PLAIN_CSV).csv(target)
     )
     return wide
 

@@ -24,18 +24,27 @@ INDEX_SCHEMA = StructType(
 )
 
 
-def write_loads(index_rows: DataFrame, path: str) -> None:
+# Labels go out as they are: no quotes around them, no blanks trimmed.
+PLAIN_CSV = {"header": True, "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_loads(index_rows: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Write index rows, one partition per (period, load_id), URL-sorted in files.
 
     Rows are range-partitioned on (period, load_id, url): a task holds a
     contiguous key range, so a load lands in one file or, when it is large,
     in several balanced, URL-ordered files, and the file count stays near
-    the number of loads. Only the loads present in ``index_rows`` are
-    replaced.
+    the number of loads. Only the loads present in ``index_rows`` or listed
+    in ``loads`` (``period, load_id``) are replaced. A listed load gets one
+    row without a URL, which readers skip: a rerun that finds no page then
+    still clears the load's old rows.
     """
+    rows = index_rows.select("url", "codes", "mask", "file_seq", "period", "load_id")
+    if loads is not None:
+        marks = loads.select("period", "load_id").distinct()
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     (
-        index_rows.select("url", "codes", "mask", "file_seq", "period", "load_id")
-        .repartitionByRange("period", "load_id", "url")
+        rows.repartitionByRange("period", "load_id", "url")
         .sortWithinPartitions("period", "load_id", "url")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -46,7 +55,7 @@ def write_loads(index_rows: DataFrame, path: str) -> None:
 
 def read_loads(spark: SparkSession, path: str) -> DataFrame:
     """Read every load of an index store; partition values stay strings."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(path)
+    return spark.read.schema(INDEX_SCHEMA).parquet(path).where(F.col("url").isNotNull())
 
 
 def write_summary_csv(summary: DataFrame, path: str, group_col: str = "period") -> None:
@@ -62,7 +71,7 @@ def write_summary_csv(summary: DataFrame, path: str, group_col: str = "period")
         .select(group_col, F.col("label").alias("Candidate"), F.col("count").alias("count"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**PLAIN_CSV)
         .partitionBy(group_col)
         .csv(path)
     )

@@ -62,18 +62,18 @@ def period_sheets(lines: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_bounded(headers), "sheet", "left_semi")
 
 
-def unpivot_sheets(lines: DataFrame) -> DataFrame:
+def unpivot_sheets(lines: DataFrame, least_fields: int = 3) -> DataFrame:
     """Wide sheets as ``sheet, line_no, label, series, count`` (non-numbers read as 0).
 
-    A wide sheet's header has a ``Candidate`` field and more than two
-    fields; every header field but ``Candidate`` and ``value`` is a series.
+    A wide sheet's header has a ``Candidate`` field and at least
+    ``least_fields`` fields; every header field but ``Candidate`` and ``value`` is a series.
     Headers (one row per sheet) are joined to the data lines on the sheet.
     """
     cleaned = clean_lines(lines)
     fields = F.transform(F.split(F.col("line"), ","), lambda f: unquote(f))
     headers = cleaned.where(F.col("line_no") == 0).select("sheet", fields.alias("header"))
     headers = headers.where(
-        F.array_contains("header", LABEL_FIELD) & (F.size("header") > 2)
+        F.array_contains("header", LABEL_FIELD) & (F.size("header") >= least_fields)
     ).select(
         "sheet",
         "header",

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.sizing import run_folder
 from pagetally.plans.crawl import Crawl, mention_index
-from pagetally.plans.ingest import pending_listings, resume_ingest_after_stop, visible_index, write_index
+from pagetally.plans.ingest import (
+    ingest_loads, pending_listings, resume_ingest_after_stop, visible_index, with_done, write_index,
+)
+from pagetally.sinks.writers import read_loads, read_text_lines, write_loads, write_summary_csv
 
 
 def _rows(df):
@@ -41,6 +44,7 @@ def test_rows_are_url_ordered_in_every_file(spark, sf001):
     assert files
     for path in files:
         urls = pq.read_table(path, columns=["url"]).column("url").to_pylist()
+        urls = [u for u in urls if u is not None]  # a load's own row has no URL
         assert [u.encode() for u in urls] == sorted(u.encode() for u in urls)
 
 
@@ -73,3 +77,45 @@ def test_resume_ingests_exactly_the_pending_listings(spark, sf001):
     committed = spark.read.parquet(log_path)
     assert committed.where(F.col("status") != "committed").count() == 0
     assert committed.count() >= 1
+    again = resume_ingest_after_stop(spark, folder, store=store, log_path=log_path)
+    assert again.count() == 0, "a second run finds nothing left to ingest"
+    assert _rows(visible_index(spark, store)) == _rows(mention_index(crawl, crawl.names()))
+
+
+def test_partial_rerun_keeps_all_pages(spark, sf001):
+    store = f"{run_folder(spark, 'partial-test')}/index"
+    crawl = Crawl(spark, sf001)
+    ingest_loads(crawl, crawl.names(), store, crawl.listings())
+    full = _rows(visible_index(spark, store))
+    ingest_loads(crawl, crawl.names(), store, crawl.listings(start=2))
+    assert full and _rows(visible_index(spark, store)) == full
+
+
+def test_rerun_without_pages_clears_its_load_only(spark):
+    store = f"{run_folder(spark, 'clear-test')}/index"
+    rows = spark.createDataFrame(
+        [("http://a.example/", "A", 1, 0, "p", "one"), ("http://b.example/", "A", 1, 1, "p", "two")],
+        "url string, codes string, mask long, file_seq long, period string, load_id string")
+    write_loads(rows, store)
+    write_loads(rows.limit(0), store, rows.where("load_id = 'one'"))
+    assert [r["url"] for r in read_loads(spark, store).collect()] == ["http://b.example/"]
+
+
+def test_coverage_of_committed_failed_and_overlapping_loads(spark):
+    listed = spark.range(8).select(F.lit("c").alias("period"), F.col("id").alias("file_seq"))
+    # A made-up run log: an open-ended range, a failed load, and a short load inside a long one.
+    log = spark.createDataFrame(
+        [("c", 1, 5, "committed"), ("c", 2, 3, "committed"), ("c", 5, 6, "failed"),
+         ("c", 7, 2**60, "committed"), ("other", 0, 8, "committed")],
+        "crawl string, first_line long, end_line long, status string")
+    done = {r["file_seq"] for r in with_done(listed, log).where("done").collect()}
+    assert done == {1, 2, 3, 4, 7}
+
+
+def test_summary_lines_hold_labels_as_they_are(spark):
+    target = f"{run_folder(spark, 'csv-test')}/summary"
+    counts = spark.createDataFrame([("p", 1, 'Ann "Q" Lee', 3), ("p", 2, " Bo ", 0), ("p", 3, '"Cy"', 1)],
+                                   "period string, ordinal int, label string, count long")
+    write_summary_csv(counts, target)
+    lines = [r["line"] for r in read_text_lines(spark, target).orderBy("line_no").collect()]
+    assert lines == ["Candidate,count", 'Ann "Q" Lee,3', " Bo ,0", '"Cy",1']
