@@ -1,25 +1,15 @@
-"""Size-checked broadcast and the shared folder for intermediate tables."""
+"""The bound of broadcast row positions and the shared folder for intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-# A side is broadcast only when it provably holds at most this many rows.
-# Manifests (tens of thousands of files per crawl) and per-partition span
-# tables sit far below it; anything larger joins with a shuffle.
+# Positions of re-delivered rows are broadcast only up to this many.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

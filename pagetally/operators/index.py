@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
-from pagetally.functions.sizing import broadcast_if_bounded, run_folder
+from pagetally.functions.sizing import run_folder
 
 
 def merge_index(tagged: DataFrame, keys=("period", "url"), carry=()) -> DataFrame:
@@ -80,7 +80,7 @@ def rank_within(df: DataFrame, by, order: str, rank_col: str = "rank",
         F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in by
     ]
     # One row per (group, partition): bounded by the partition count.
-    joined = n.join(broadcast_if_bounded(s), cond)
+    joined = n.join(s, cond)
     rank = (F.col("s._before") + F.col("n._row") - F.col("s._first") + 1).cast("long")
     return joined.select(*[F.col(f"n.{c}") for c in df.columns], rank.alias(rank_col))
 

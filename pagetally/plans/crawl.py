@@ -3,8 +3,8 @@
 Inputs are the tables ``wet_paths`` (manifest lines), ``wet_records`` (WET
 records) and ``watch_names`` (name lists) of a data folder. Records are
 matched to manifest listings on their file location; the manifest is tiny
-next to the records (one row per crawl file), so the join broadcasts it
-after a bounded row count.
+next to the records (one row per crawl file), so Spark broadcasts it as long
+as its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
-from pagetally.functions.sizing import broadcast_if_bounded
 from pagetally.functions.text import utf8_length
 from pagetally.operators.index import merge_index
 from pagetally.operators.mentions import with_mentions
@@ -74,11 +73,11 @@ def listed_records(records: DataFrame, listed: DataFrame, columns=None,
     ``listed`` needs ``uri, period, file_seq``; extra listing columns pass
     through. Only ``columns`` of the records are read. ``small`` marks a
     listing set already known to be tiny (one batch), which is broadcast
-    without counting it first.
+    whatever Spark estimates.
     """
     if columns is not None:
         records = records.select("file_path", *[c for c in columns if c != "file_path"])
-    side = F.broadcast(listed) if small else broadcast_if_bounded(listed)
+    side = F.broadcast(listed) if small else listed
     return match_listings(records, side)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import MAX_NAMES
-from pagetally.functions.sizing import broadcast_if_bounded
 from pagetally.sources.tables import load
 
 
@@ -37,7 +36,7 @@ def dictionary_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each name row with its resolved code and its list's verdict."""
     names = resolved_names(load(spark, folder, "watch_names"))
     verdicts = list_verdicts(names)
-    return names.join(broadcast_if_bounded(verdicts), "list_name").select(
+    return names.join(verdicts, "list_name").select(
         "list_name", F.col("position").cast("int").alias("position"), "full_name", "code", "short_name",
         F.coalesce("valid", F.lit(False)).alias("valid"),
     )

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.sizing import broadcast_if_bounded, run_folder
+from pagetally.functions.sizing import run_folder
 from pagetally.functions.text import strip_trailing_blanks, utf8_length
 from pagetally.operators.index import lookup_urls as lookup, to_postings as explode_postings
 from pagetally.operators.mentions import tag_mentions as tag, with_mentions
@@ -137,7 +137,7 @@ def record_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     listed_uris = crawl.wet_paths.select(
         F.concat(F.lit(crawl.base), strip_trailing_blanks(F.col("path"))).alias("file_path")
     ).distinct().withColumn("listed", F.lit(True))
-    report = per_file.join(broadcast_if_bounded(listed_uris), "file_path", "left")
+    report = per_file.join(listed_uris, "file_path", "left")
     return report.select(
         "file_path", "rows", "records", "conversions", "incomplete", "empty_bodies", "null_dates",
         F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),

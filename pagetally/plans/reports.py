@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetally.functions.sizing import broadcast_if_bounded, run_folder
+from pagetally.functions.sizing import run_folder
 from pagetally.functions.text import url_host, utc_month
 from pagetally.operators import summary as sm
 from pagetally.operators.compare import compare_periods
@@ -269,7 +269,7 @@ def crawl_volume_report(spark: SparkSession, folder: str, list_name: str = "defa
         F.col("target_uri").alias("url"),
     )
     matched = measured.join(
-        broadcast_if_bounded(listed.select(F.col("uri").alias("file_path"), "period")), "file_path"
+        listed.select(F.col("uri").alias("file_path"), "period"), "file_path"
     )
     volumes = matched.groupBy("period").agg(
         F.count(F.lit(1)).alias("records"),

@@ -36,5 +36,5 @@ def unpivot_periods(spark: SparkSession, folder: str) -> DataFrame:
 def compare_periods_chart(spark: SparkSession, folder: str, sheet: str = "compare.csv") -> DataFrame:
     """One wide sheet unpivoted, each count scaled by the sheet's largest count."""
     lines = _lines(spark, folder).where(F.col("sheet") == F.lit(sheet))
-    rows = sh.unpivot_sheets(lines)
+    rows = sh.unpivot_sheets(lines, least_fields=2)
     return with_ratio(rows, ["sheet"]).select("line_no", "label", "series", "count", "ratio")

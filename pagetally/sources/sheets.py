@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions.sizing import broadcast_if_bounded
 from pagetally.functions.text import drop_one_trailing_cr, parse_int, unquote
 
 PERIOD_HEADER = "Candidate,count"
@@ -59,7 +58,7 @@ def period_sheets(lines: DataFrame) -> DataFrame:
         (F.col("line_no") == 0) & (F.col("line") == F.lit(PERIOD_HEADER))
     ).select("sheet")
     rows = period_sheet_rows(lines)
-    return rows.join(broadcast_if_bounded(headers), "sheet", "left_semi")
+    return rows.join(headers, "sheet", "left_semi")
 
 
 def unpivot_sheets(lines: DataFrame, least_fields: int = 3) -> DataFrame:
@@ -80,7 +79,7 @@ def unpivot_sheets(lines: DataFrame, least_fields: int = 3) -> DataFrame:
         (F.array_position("header", LABEL_FIELD) - 1).cast("int").alias("label_at"),
     )
     data = cleaned.where(F.col("line_no") != 0).select("sheet", "line_no", fields.alias("fields"))
-    joined = data.join(broadcast_if_bounded(headers), "sheet")
+    joined = data.join(headers, "sheet")
     series = joined.select(
         "sheet",
         "line_no",
