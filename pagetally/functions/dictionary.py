@@ -8,15 +8,11 @@ expressions and literal tables; it never scales with the crawl.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_NAMES = 63
-# Combination reports enumerate every subset; beyond this many names the
-# caller must ask for specific sizes.
-MAX_NAMES_ALL_SIZES = 16
 
 
 @dataclass(frozen=True)
@@ -31,14 +27,6 @@ class Name:
         return 1 << self.position
 
 
-@dataclass(frozen=True)
-class Combination:
-    ordinal: int
-    mask: int
-    size: int
-    label: str
-
-
 @dataclass(frozen=True)
 class NameList:
     """An ordered list of names; codes default to a name's first character."""
@@ -118,32 +106,9 @@ class NameList:
     def full_mask(self) -> int:
         return sum(n.bit for n in self.names)
 
-    def combinations(self, sizes=None) -> list[Combination]:
-        """Non-empty subsets by size, then lexicographically by position.
-
-        Ordinals count over all sizes, so a size filter keeps the ordinals
-        of the full order.
-        """
-        ordered = sorted(self.names, key=lambda n: n.position)
-        count = len(ordered)
-        if sizes is None and count > MAX_NAMES_ALL_SIZES:
-            raise ValueError(
-                f"{count} names give {2 ** count - 1} combinations; pass explicit sizes"
-            )
-        wanted = set(range(1, count + 1)) if sizes is None else set(sizes)
-        result = []
-        ordinal = 0
-        for size in range(1, count + 1):
-            for combo in combinations(ordered, size):
-                ordinal += 1
-                if size not in wanted:
-                    continue
-                if size == 1:
-                    label = combo[0].full_name
-                else:
-                    label = "-".join(n.short_name for n in combo)
-                result.append(Combination(ordinal, sum(n.bit for n in combo), size, label))
-        return result
+    @property
+    def ordered(self) -> list[Name]:
+        return sorted(self.names, key=lambda n: n.position)
 
     # ---- column expressions ---------------------------------------------
 
@@ -179,22 +144,20 @@ class NameList:
 
     def codes_of_mask(self, mask: Column) -> Column:
         """The codes of the names in ``mask``, in position order."""
-        ordered = sorted(self.names, key=lambda n: n.position)
         return F.concat(
             *[
                 F.when((mask.bitwiseAND(F.lit(n.bit))) != 0, F.lit(n.code)).otherwise(F.lit(""))
-                for n in ordered
+                for n in self.ordered
             ]
         )
 
     def names_of_mask(self, mask: Column) -> Column:
         """The full names in ``mask``, in position order (empty array when none)."""
-        ordered = sorted(self.names, key=lambda n: n.position)
         return F.filter(
             F.array(
                 *[
                     F.when((mask.bitwiseAND(F.lit(n.bit))) != 0, F.lit(n.full_name))
-                    for n in ordered
+                    for n in self.ordered
                 ]
             ),
             lambda x: x.isNotNull(),

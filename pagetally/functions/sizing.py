@@ -1,4 +1,4 @@
-"""The bound of broadcast row positions and the shared folder for intermediate tables."""
+"""The shared folder for intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Positions of re-delivered rows are broadcast only up to this many.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -1,11 +1,11 @@
 """Inclusive name and combination counts.
 
-Every count derives from one histogram, ``index.groupBy(by, mask).count()``:
-at most ``2**n`` rows per group, computed with map-side partial aggregation.
-Each histogram row is expanded into the non-empty subsets of its mask, the
-subset counts are summed, and a zero row per (group, combination) keeps
-combinations that no page has. Labels and ordinals come from a constant
-table, so no join is needed and the page data is never expanded.
+Every count derives from one histogram, ``index.groupBy(by, mask).count()``,
+computed with map-side partial aggregation. Each histogram row is expanded
+into the subsets of its mask that have a wanted size, and their counts are
+summed. One more row per group, with every name and no page, keeps
+combinations that no page has. Labels and ordinals are computed from the
+combination's mask, so no join is needed and the page data is never expanded.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
-from pagetally.functions.masks import combination_literal, label_literal, with_submasks
+from pagetally.functions.masks import label_of_mask, ordinal_of_mask, with_submasks
 
 
 def mask_histogram(index: DataFrame, by=(), mask_col: str = "mask",
@@ -44,38 +44,24 @@ def combination_counts(index: DataFrame, names: NameList, by=(), sizes=None,
     group, so an empty index still yields every combination with count 0.
     """
     by = list(by)
-    combos = names.combinations(sizes)
     hist = mask_histogram(index, by, mask_col, weight_col)
-    expanded = with_submasks(hist, "mask", names, sizes).select(
-        *by,
-        "combo",
-        F.lit(None).cast("int").alias("ordinal"),
-        F.lit(None).cast("string").alias("label"),
-        F.col("pages").cast("long").alias("pages"),
-    )
     if by:
         if groups is None:
-            groups = hist.select(*by).distinct()
+            groups = hist
         base = groups.select(*by).distinct()
     else:
-        base = index.sparkSession.range(1).select()
-    grid = base.select(*by, F.inline(combination_literal(combos))).select(
-        *by, "combo", "ordinal", F.lit(0).cast("long").alias("pages")
-    )
-    expanded = expanded.drop("label")
+        base = index.sparkSession.range(1)
+    every_name = base.select(*by, F.lit(names.full_mask).cast("long").alias("mask"),
+                             F.lit(0).cast("long").alias("pages"))
     summed = (
-        grid.unionByName(expanded)
+        with_submasks(every_name.unionByName(hist), "mask", names, sizes)
         .groupBy(*by, "combo")
-        .agg(F.max("ordinal").alias("ordinal"), F.sum("pages").alias("count"))
-        .where(F.col("ordinal").isNotNull())
+        .agg(F.sum("pages").alias("count"))
     )
-    # Labels are looked up by ordinal in a constant map, which keeps the
-    # aggregation on fixed-width hash buffers.
-    labels = label_literal(combos)
     return summed.select(
         *by,
-        "ordinal",
-        F.element_at(labels, F.col("ordinal").cast("string")).alias("label"),
+        ordinal_of_mask("combo", names).cast("int").alias("ordinal"),
+        label_of_mask(F.col("combo"), names).alias("label"),
         F.col("count").cast("long").alias("count"),
     )
 
@@ -107,10 +93,11 @@ def mention_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame |
     )
 
 
-def pair_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None) -> DataFrame:
+def pair_counts(index: DataFrame, names: NameList, by=(), groups: DataFrame | None = None,
+                weight_col: str | None = None) -> DataFrame:
     """Pages mentioning both names of each pair; ordinals count among pairs."""
     by = list(by)
-    pairs = combination_counts(index, names, by, {2}, groups)
+    pairs = combination_counts(index, names, by, {2}, groups, weight_col=weight_col)
     return pairs.select(
         *by, (F.col("ordinal") - F.lit(len(names.names))).cast("int").alias("ordinal"), "label", "count"
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import os
+import re
 
 import duckdb
 
@@ -38,3 +41,16 @@ def rows_of(df) -> list[tuple]:
 def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     return rel.columns, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=repr)
+
+
+def exchange_inputs(df) -> list[str]:
+    """The column lists entering every shuffle of the formatted plan."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
+    sections = re.split(r"\n(?=\(\d+\) )", plan)
+    return [
+        line for section in sections if re.match(r"\(\d+\) (Exchange|ShuffleQueryStage)", section)
+        for line in section.splitlines() if line.startswith("Input")
+    ]

@@ -6,10 +6,11 @@ import itertools
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
 from pagetally.operators.index import merge_index
-from pagetally.operators.summary import combination_counts
+from pagetally.operators.summary import combination_counts, mention_counts, pair_counts
 from pagetally.plans.crawl import Crawl, mention_index
 from pagetally.plans.records import duplicate_capture_report
 from pagetally.plans.reports import (
@@ -24,6 +25,8 @@ from pagetally.plans.reports import (
 )
 from pagetally.plans.store import name_url_lookup, posting_counts_store
 
+from helpers import exchange_inputs
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -40,12 +43,13 @@ def test_index_plan_searches_each_name_once_without_python(spark, sf001):
 
 def test_text_never_reaches_a_shuffle(spark, sf001):
     crawl = Crawl(spark, sf001)
-    df = mention_index(crawl, crawl.names())
-    executed = df._jdf.queryExecution().executedPlan()
-    text = executed.toString()
-    for line in text.splitlines():
-        if "Exchange" in line:
-            assert "body" not in line and "text" not in line
+    shuffled = "".join(exchange_inputs(mention_index(crawl, crawl.names())))
+    assert "url#" in shuffled
+    assert "body#" not in shuffled and "text#" not in shuffled
+
+
+def test_reports_search_each_name_once(spark, sf001):
+    assert _plan(summary_report(spark, sf001)).count("Contains(") == 4
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
@@ -77,6 +81,26 @@ def test_counts_equal_brute_force(spark, masks):
             assert got[label] == sum(1 for m in masks if m & bits == bits)
 
 
+def test_a_full_list_counts_singles_and_pairs(spark):
+    """63 names, two of them with the same text; the page holds the first, the second and the last."""
+    names = NameList.of([f"n{max(i, 1)}" for i in range(63)], codes=[chr(256 + i) for i in range(63)])
+    df = spark.createDataFrame([(1 | 2 | 1 << 62,), (2**63 - 1,)], "mask bigint")
+    singles = {r["position"]: (r["full_name"], r["pages"]) for r in mention_counts(df, names).collect()}
+    assert singles == {i: (f"n{max(i, 1)}", 2 if i in (0, 1, 62) else 1) for i in range(63)}
+    pairs = {r["ordinal"]: (r["label"], r["count"]) for r in pair_counts(df, names).collect()}
+    expected = {i: (f"{a.short_name}-{b.short_name}", 2 if {a.position, b.position} <= {0, 1, 62} else 1)
+                for i, (a, b) in enumerate(itertools.combinations(names.names, 2), 1)}
+    assert pairs == expected
+
+
+def test_all_sizes_of_a_long_list(spark):
+    names = NameList.of([f"n{i}" for i in range(17)], codes=[chr(256 + i) for i in range(17)])
+    df = spark.createDataFrame([(1 << 16,)], "mask bigint")
+    counts = combination_counts(df, names)
+    row = counts.agg(F.count("*"), F.count_distinct("ordinal"), F.max("ordinal"), F.sum("count")).first()
+    assert tuple(row) == (2**17 - 1, 2**17 - 1, 2**17 - 1, 1)
+
+
 def test_counts_do_not_depend_on_partitioning(spark, sf001):
     crawl = Crawl(spark, sf001)
     names = crawl.names()
@@ -98,7 +122,8 @@ def test_combination_never_exceeds_subset(spark, sf001):
         (r["period"], r["ordinal"]): r["count"]
         for r in combination_counts(index, names, ["period"]).collect()
     }
-    combos = {c.ordinal: c.mask for c in names.combinations()}
+    subsets = [c for size in range(1, len(names.names) + 1) for c in itertools.combinations(names.ordered, size)]
+    combos = {i: sum(n.bit for n in c) for i, c in enumerate(subsets, 1)}
     for (period, ordinal), count in counts.items():
         for other, mask in combos.items():
             if mask & combos[ordinal] == mask:
