@@ -7,6 +7,8 @@ defined over the written store.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pagetally.operators.compare import compare_periods
 from pagetally.operators.index import merge_index, rank_within, to_postings
 from pagetally.plans.crawl import Crawl, mention_index, tagged_copies
 from pagetally.plans.ingest import ingest_loads, quarantine_manifest, visible_index
-from pagetally.sinks.writers import PLAIN_CSV, read_text_lines, stored, write_summary_csv
+from pagetally.sinks.writers import read_text_lines, stored, write_comparison_csv, write_summary_csv
 
 
 def mention_counts(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
@@ -215,12 +217,7 @@ def compare_periods_wide(spark: SparkSession, folder: str, list_name: str = "def
     run = run_folder(spark, "compare_periods_wide")
     # Stored once: the CSV and the returned rows come from one text scan.
     wide = stored(compare_periods(period_summary(crawl, list_name), periods), f"{run}/wide")
-    target = f"{run}/compare"
-    (
-        wide.coalesce(1).sortWithinPartitions("ordinal")
-        .select(F.col("label").alias("Candidate"), *periods)
-        .write.options(**PLAIN_CSV).csv(target)
-    )
+    write_comparison_csv(wide, periods, f"{run}/compare")
     return wide
 
 
@@ -322,38 +319,31 @@ def name_pair_lift(spark: SparkSession, folder: str, list_name: str = "default")
     """
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
-    # The histogram (at most 2**n rows per period) is written once, so the
-    # counts and the totals read it without scanning the text twice.
+    # The histogram is written once, so the counts and the totals read it
+    # without scanning the text twice.
     hist = stored(
         sm.mask_histogram(mention_index(crawl, names), ["period"]),
         f"{run_folder(spark, 'name_pair_lift')}/histogram",
     )
-    counts = sm.summary_report(hist, names, ["period"], crawl.periods(), weight_col="pages")
     totals = hist.groupBy("period").agg(F.sum("pages").alias("pages"))
-    combos = names.combinations()
-    singles = {c.mask: c.ordinal for c in combos if c.size == 1}
-    keyed = counts.groupBy("period").agg(
-        # One entry per combination of the list: bounded by the list size.
-        F.map_from_entries(F.collect_list(F.struct("ordinal", "count"))).alias("by_ordinal")
+    singles = sm.mention_counts(hist, names, ["period"], crawl.periods(), weight_col="pages")
+    # One entry per name: bounded by the list size.
+    by_position = singles.groupBy("period").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "pages"))).alias("single"))
+    pairs = sm.pair_counts(hist, names, ["period"], crawl.periods(), weight_col="pages")
+    places = list(combinations([n.position for n in names.ordered], 2))
+    if not places:
+        places = [(None, None)]
+    first, second = (F.array(*[F.lit(p[side]).cast("int") for p in places]) for side in (0, 1))
+    joined = pairs.join(by_position, "period").join(totals, "period", "left").select(
+        "period", "ordinal", "label", F.col("count").alias("both"),
+        F.col("single")[F.element_at(first, F.col("ordinal"))].alias("first"),
+        F.col("single")[F.element_at(second, F.col("ordinal"))].alias("second"),
+        F.coalesce("pages", F.lit(0)).alias("pages"),
     )
-    rows = []
-    for pair in sorted((c for c in combos if c.size == 2), key=lambda c: c.ordinal):
-        low = pair.mask & -pair.mask
-        first, second = singles[low], singles[pair.mask ^ low]
-        rows.append(
-            F.struct(
-                F.lit(pair.ordinal - len(names.names)).alias("ordinal"),
-                F.lit(pair.label).alias("label"),
-                F.col("by_ordinal")[pair.ordinal].alias("both"),
-                F.col("by_ordinal")[first].alias("first"),
-                F.col("by_ordinal")[second].alias("second"),
-            )
-        )
-    exploded = keyed.select("period", F.inline(F.array(*rows)))
-    joined = exploded.join(totals, "period", "left").withColumn("pages", F.coalesce("pages", F.lit(0)))
     denominator = F.col("first") * F.col("second")
     lift = F.when(denominator != 0, F.col("both") * F.col("pages") / denominator)
     return joined.select(
-        "period", F.col("ordinal").cast("int").alias("ordinal"), "label", "both", "first", "second",
+        "period", "ordinal", "label", "both", "first", "second",
         F.col("pages").cast("long").alias("pages"), lift.cast("double").alias("lift"),
     )

@@ -77,6 +77,15 @@ def write_summary_csv(summary: DataFrame, path: str, group_col: str = "period")
     )
 
 
+def write_comparison_csv(wide: DataFrame, periods: list[str], path: str) -> None:
+    """One CSV with header ``Candidate,<period>,...`` and a line per combination in report order."""
+    (
+        wide.coalesce(1).sortWithinPartitions("ordinal")
+        .select(F.col("label").alias("Candidate"), *periods)
+        .write.options(**PLAIN_CSV).csv(path)
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` with their positions: ``file_path, line_no, line``.
 

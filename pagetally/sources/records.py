@@ -50,7 +50,7 @@ def frame_pages(raw: DataFrame, mode: str = "warc") -> DataFrame:
     """Turn split records into pages: ``url, text, body_bytes, is_complete``.
 
     ``warc``: only ``conversion`` records are pages; the body is cut to its
-    declared byte length, and a record whose text is shorter than that is
+    declared byte length, and a record whose text is shorter or longer than that is
     kept with ``is_complete = false``. Fragments without a header are
     dropped. ``raw``: every record is a page keyed by its first line, the
     whole record text is searched, and completeness is not known (true).
@@ -90,7 +90,10 @@ def frame_pages(raw: DataFrame, mode: str = "warc") -> DataFrame:
         "url",
         F.make_valid_utf8(body.cast("string")).alias("text"),
         F.octet_length(body).cast("long").alias("body_bytes"),
-        (F.octet_length(F.col("rest")) >= F.col("content_length")).alias("is_complete"),
+        # Only a file's last record still has the separator behind its body.
+        F.when(F.octet_length("rest") == F.col("content_length"), True)
+        .otherwise(F.expr("substring(rest, cast(content_length as int) + 1) = X'0D0A0D0A'"))
+        .alias("is_complete"),
     )
 
 
