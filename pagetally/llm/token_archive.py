@@ -15,6 +15,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pagetally.functions.sizing import run_folder
-from pagetally.llm.batches import add_columns, flat_map, portions
+from pagetally.llm.batches import add_columns, portions
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -39,6 +40,8 @@ HEADER_SIZE = struct.calcsize(HEADER)
 HEADER_MAGIC = b"\x51\x2a\x4d\x18"
 MEMO_WORDS = 400_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# What words of Latin letters, digits and ASCII signs don't hold.
+NOT_PLAIN = re.compile("[^!-~\x80-\u024f]")
 # The dictionary is trained on this many documents at most, and on their first tokens.
 DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_TOKENS = 2000
@@ -68,27 +71,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         pattern = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]
-        self.split = regex.compile(pattern["Regex"]).findall
+        self.split = regex.compile(pattern["Regex"] + "| ").findall
         self.letters = byte_letters()
-        self.parts: dict[str, list[int]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Ids as 32-bit integers: bytes are small, and joining them is the fastest way to put texts together.
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        if max(word) >= "\u0250" or min(word) < "!" or "\x7f" in word:
-            return tuple(self.encode(word))
-        ids: list[int] = []
-        for part in self.split(word.lower()):
-            found = self.parts.get(part)
-            if found is None:
-                written = part
-                if not part.isascii():
-                    written = part.encode().decode("latin-1").translate(self.letters)
-                found = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(written)]
-            ids += found
-        return tuple(ids)
+    def encode_part(self, part: str) -> bytes:
+        written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
 
     def learn(self, texts: list[list[str]]) -> None:
         words = set(chain.from_iterable(texts))
@@ -97,8 +91,20 @@ class WordEncoder:
             self.words.clear()
             self.parts.clear()
             new = words
-        encode = self.encode_word
-        self.words.update((w, encode(w)) for w in new)
+        others = [w for w in new if NOT_PLAIN.search(w)]
+        self.words.update((w, array("I", self.encode(w)).tobytes()) for w in others)
+        plain = list(new.difference(others))
+        # One search splits all words; a space follows the parts of each.
+        found = self.split(" ".join([*plain, ""]).lower())
+        parts = self.parts
+        parts.update((p, self.encode_part(p)) for p in set(found).difference(parts, " "))
+        word, ids = iter(plain), []
+        for part in found:
+            if part == " ":
+                self.words[next(word)] = b"".join(ids)
+                ids.clear()
+            else:
+                ids.append(parts[part])
 
     def __call__(self, texts: list[str | None]):
         """The ids of each text, as numpy arrays."""
@@ -107,7 +113,7 @@ class WordEncoder:
             words = [[t] if SEPARATORS.search(t) else t.split() for t in part]
             self.learn(words)
             for row in words:
-                yield np.fromiter(flat_map(self.words, row), "<u4")
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, row)), "<u4")
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None = END_ID,
