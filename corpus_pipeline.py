@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact, encode.
 
 ``STAGES`` lists the stages in order. Each takes ``(spark, docs, folder)``,
-where ``folder`` holds the benchmark table, and returns the documents that go
+where ``folder`` holds the benchmark and the labels, and returns the documents that go
 on, with the columns of ``documents``; the last returns their token ids.
 """
 
@@ -30,7 +30,8 @@ def without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, stage: str
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short, repetitive and garbled documents."""
     texts = docs.select("doc_id", "lang", "text")
-    judged = fertility.filter_documents(spark, texts, fertility.read_piece_model(), drop=["text"])
+    good = fertility.good_documents(spark, folder)
+    judged = fertility.filter_documents(spark, texts, good, fertility.read_piece_model(), drop=["text"])
     return without(spark, docs, judged.where(~F.col("kept")), "quality")
 
 

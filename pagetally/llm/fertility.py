@@ -3,7 +3,8 @@
 Fluent text of a language costs a tokeniser a typical number of characters per
 token. Shouting, symbol noise and lists of fragments have fewer, need more byte
 fallbacks, or spend their tokens on a few that come again and again. What is
-usual is measured over all documents of the same language and similar length.
+usual is measured on documents known to be good, so that it stays the same
+however many of the judged ones are garbled.
 """
 
 from __future__ import annotations
@@ -25,13 +26,23 @@ SYMBOLS = b"#*$%&|<>"
 # A task forgets its encoded words beyond this many, which bounds its memory.
 MEMO_WORDS = 400_000
 MEASURES = ["chars_per_token", "fallback_share", "token_entropy"]
-# How far below its median a measure may lie, in distances between quartiles.
-# Entropy depends less on chance than characters per token, so it gets less room.
-ROOM = {"chars_per_token": 3.5, "fallback_share": 6.0, "token_entropy": 2.0}
+# How far a measure may lie from what is usual, in distances between quartiles.
+ROOM = {"chars_per_token": 4.0, "fallback_share": 6.0, "token_entropy": 3.5}
+# A language with fewer good documents is compared with all languages of its script.
+LEAST_KNOWN = 20
+
+# The script that the first byte of a UTF-8 character belongs to; 0 is none.
+SCRIPTS = np.zeros(256, np.uint8)
+for number, (first, last) in enumerate(
+    [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA), (0xCD, 0xCF), (0xD0, 0xD4), (0xD5, 0xD5), (0xD6, 0xD7),
+     (0xD8, 0xDD), (0xE0, 0xE0), (0xE1, 0xE1), (0xE3, 0xE9), (0xEA, 0xED)]
+):
+    SCRIPTS[first : last + 1] = max(number - 1, 1)  # the first three are Latin
+SCRIPT_TABLE = SCRIPTS.tobytes()
 
 FIELDS = T.StructType(
     [T.StructField(name, T.LongType()) for name in
-     ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+     ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script")]
     + [T.StructField(name, T.DoubleType()) for name in MEASURES]
 )
 
@@ -67,6 +78,12 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def main_script(text: bytes) -> int:
+    """The number of the script that most letters belong to; 0 for texts without letters."""
+    counts = np.bincount(np.frombuffer(text.translate(SCRIPT_TABLE), np.uint8), minlength=2)
+    return int(counts[1:].argmax()) + 1 if counts[1:].any() else 0
+
+
 class WordPieces:
     """Numbers words and keeps the pieces of each.
 
@@ -110,7 +127,7 @@ class WordPieces:
 
 
 def measure(docs: DataFrame, model: bytes, text_col: str = "text", drop=()) -> DataFrame:
-    """Add word, symbol and repetition counts and the tokeniser measures.
+    """Add word, symbol and repetition counts, the script and the tokeniser measures.
 
     ``chars_per_token`` is word characters per piece, ``fallback_share`` the
     share of pieces that stand for single bytes, ``token_entropy`` the entropy
@@ -123,7 +140,7 @@ def measure(docs: DataFrame, model: bytes, text_col: str = "text", drop=()) -> D
         def one(raw: bytes, words: list[bytes]) -> tuple:
             symbols = len(raw) - len(raw.translate(None, SYMBOLS))
             if not words:
-                return 0, 0, symbols, 0, 0, None, None, None
+                return 0, 0, symbols, 0, 0, 0, None, None, None
             numbers = np.fromiter(map(memo.numbers.__getitem__, words), np.int64, len(words))
             pieces = memo.of(numbers)
             chars = sum(map(len, words)) - np.count_nonzero(
@@ -136,6 +153,7 @@ def measure(docs: DataFrame, model: bytes, text_col: str = "text", drop=()) -> D
             most = np.log2(min(total, len(memo.is_byte))) or 1.0
             return (
                 len(words), int(chars), symbols, repeated_lines(raw), repeated_words(numbers),
+                main_script(raw),
                 float(chars / total), float(memo.is_byte[pieces].mean()), float(bits / most),
             )
 
@@ -146,7 +164,7 @@ def measure(docs: DataFrame, model: bytes, text_col: str = "text", drop=()) -> D
                 memo.learn(cut)
                 rows += map(one, raws, cut)
             columns = list(zip(*rows)) or [[]] * len(FIELDS)
-            kinds = [pa.int64()] * 5 + [pa.float64()] * 3
+            kinds = [pa.int64()] * 6 + [pa.float64()] * 3
             return [pa.array(c, k) for c, k in zip(columns, kinds)]
 
         return compute
@@ -159,66 +177,99 @@ def failed_base_rules() -> F.Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def length_class() -> F.Column:
-    """Texts of twice as many words are one class apart; the measures shift with length."""
-    return F.floor(F.log2(F.col("n_words"))).cast("int")
-
+def log_words() -> F.Column:
+    return F.log2(F.greatest("n_words", F.lit(1)))
 
-def usual_limits(measured: DataFrame, group: str, room: dict[str, float]) -> DataFrame:
-    """Per group and length class, the limit of each measure.
-
-    It lies ``room`` quartile distances from the median, and further in groups
-    of few documents, whose quartiles say less. Every document that passes the
-    base rules counts; the result has a few rows per language.
-    """
-    found = (
-        measured.where(~failed_base_rules())
-        .groupBy(F.col(group).alias("_group"), length_class().alias("_length"))
-        .agg(F.count("*").alias("_n"),
-             *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES])
-    )
 
-    def limit(m: str) -> F.Column:
-        sign = 1 if m == "fallback_share" else -1
-        spread = F.greatest(F.col(m)[2] - F.col(m)[0], 0.005 * F.col(m)[1], F.lit(0.002))
-        return F.col(m)[1] + sign * room[m] * spread * (1 + 10 / F.col("_n"))
+def scatter(measure: str) -> F.Column:
+    """How far the measure strays by chance: characters per token are a mean over the words."""
+    return 1 / F.sqrt("n_words") if measure == "chars_per_token" else F.lit(1.0)
 
-    return found.select("_group", "_length", *[limit(m).alias(f"_limit_{m}") for m in MEASURES])
 
+def usual_values(good: DataFrame, group: str) -> DataFrame:
+    """What is usual in good documents, per language (``_level`` 0) and per script (1).
 
-def judge(measured: DataFrame, limits: DataFrame, group: str) -> DataFrame:
+    Entropy falls with length, so its usual value is a line over the logarithm
+    of the number of words; the other measures have a median. ``_spread`` is the
+    distance between the quartiles around that, larger where few documents are
+    known. There are a few rows per language.
+    """
+    known = good.where(~failed_base_rules()).select(
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("_level"), F.col(group).cast("string").alias("_group")),
+            F.struct(F.lit(1).alias("_level"), F.col("script").cast("string").alias("_group")),
+        )).alias("_of"), "n_words", *MEASURES)
+    line = known.groupBy("_of").agg(
+        F.count("*").alias("_n"),
+        *[F.percentile_approx(m, 0.5, 10_000).alias(f"_base_{m}") for m in MEASURES[:2]],
+        F.coalesce(F.regr_slope("token_entropy", log_words()), F.lit(0.0)).alias("_slope"),
+        F.avg("token_entropy").alias("_mean"), F.avg(log_words()).alias("_at"),
+    ).withColumn("_base_token_entropy", F.expr("_mean - _slope * _at")).drop("_mean", "_at")
+    # Equal by parts, because a language can be NULL.
+    rest = known.join(F.broadcast(line.withColumnRenamed("_of", "_key")), F.expr("_of <=> _key"))
+    spreads = rest.groupBy("_of", *[c for c in line.columns if c != "_of"]).agg(*[
+        F.percentile_approx((F.col(m) - usual_value(m)) / scatter(m), [0.25, 0.75], 10_000).alias(m)
+        for m in MEASURES])
+    return spreads.select(
+        "_of.*", "_n", "_slope", *[f"_base_{m}" for m in MEASURES],
+        *[(F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(0.002)) * (1 + 10 / F.col("_n")))
+          .alias(f"_spread_{m}") for m in MEASURES])
+
+
+def usual_value(measure: str) -> F.Column:
+    base = F.col(f"_base_{measure}")
+    return base + F.col("_slope") * log_words() if measure == "token_entropy" else base
+
+
+def judge(measured: DataFrame, usual: DataFrame, group: str, room: dict[str, float] = ROOM) -> DataFrame:
     """Add ``base_failed`` and ``kept``.
 
     A document is kept if it passes the base rules, has no fewer characters
-    per token and no lower entropy than is usual for texts of its group and
-    length, and no more byte fallbacks. A NULL group is a group of its own.
+    per token and no lower entropy than is usual for its language and length,
+    and no more byte fallbacks. Languages of which fewer than ``LEAST_KNOWN``
+    good documents are known are compared with their script. Where no good
+    document of the script is known either, only the base rules decide.
     """
-    usual = F.lit(True)
-    for m in MEASURES:
-        limit = F.col(f"_limit_{m}")
-        within = F.col(m) <= limit if m == "fallback_share" else F.col(m) >= limit
-        usual = usual & F.coalesce(within, F.lit(True))
     columns = [measured[c] for c in measured.columns if c not in ("base_failed", "kept")]
-    same = measured[group].eqNullSafe(limits["_group"]) & (length_class() == limits["_length"])
-    # A language has at most 64 length classes, so the limits are small enough to send everywhere.
-    return measured.join(F.broadcast(limits), same, "left").select(
-        *columns,
+    values = F.struct(*[c for c in usual.columns if c not in ("_level", "_group")])
+    by_group = usual.where((F.col("_level") == 0) & (F.col("_n") >= LEAST_KNOWN)).select(
+        F.col("_group").alias("_language"), values.alias("_own"))
+    by_script = usual.where("_level = 1").select(
+        F.col("_group").alias("_script"), values.alias("_wider"))
+    found = measured.join(
+        F.broadcast(by_group), measured[group].cast("string").eqNullSafe(F.col("_language")), "left"
+    ).join(F.broadcast(by_script), measured["script"].cast("string") == F.col("_script"), "left")
+    found = found.select(*columns, F.coalesce("_own", "_wider").alias("_usual")).select("*", "_usual.*")
+    fits = F.lit(True)
+    for m in MEASURES:
+        above = (F.col(m) - usual_value(m)) / scatter(m) / F.col(f"_spread_{m}")
+        within = above <= room[m] if m == "fallback_share" else above >= -room[m]
+        fits = fits & F.coalesce(within, F.lit(True))
+    return found.select(
+        *[c for c in measured.columns if c not in ("base_failed", "kept")],
         failed_base_rules().alias("base_failed"),
-        (~failed_base_rules() & usual).alias("kept"),
+        (~failed_base_rules() & fits).alias("kept"),
     )
 
 
-def filter_documents(spark: SparkSession, docs: DataFrame, model: bytes, group: str = "lang",
-                     text_col: str = "text", room: dict[str, float] = ROOM, drop=()) -> DataFrame:
-    """Measure every document, find what is usual in each group, and judge all of them.
+def filter_documents(spark: SparkSession, docs: DataFrame, good: DataFrame, model: bytes,
+                     group: str = "lang", text_col: str = "text", id_col: str = "doc_id",
+                     room: dict[str, float] = ROOM, drop=()) -> DataFrame:
+    """Measure every document and judge it by those whose ids are in ``good``.
 
-    The measures go once to the shared folder, because both the limits and the
-    verdicts read them.
+    The measures go once to the shared folder, because both the usual values
+    and the verdicts read them.
     """
     folder = run_folder(spark, "fertility")
     measure(docs, model, text_col, drop).write.parquet(folder)
     measured = spark.read.parquet(folder)
-    return judge(measured, usual_limits(measured, group, room), group)
+    known = measured.join(good.select(id_col), id_col, "left_semi")
+    return judge(measured, usual_values(known, group), group, room)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the documents that people labelled as good."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
 
 
 def read_piece_model(tokenizer_dir: str | None = None) -> bytes:
@@ -229,7 +280,8 @@ def read_piece_model(tokenizer_dir: str | None = None) -> bytes:
 def document_quality(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Counts, tokeniser measures and verdict of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text")
-    judged = filter_documents(spark, docs, read_piece_model(tokenizer_dir), drop=["text"])
+    judged = filter_documents(spark, docs, good_documents(spark, folder),
+                              read_piece_model(tokenizer_dir), drop=["text"])
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", *MEASURES,

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import pytest
@@ -52,7 +53,7 @@ def test_byte_bpe_matches_the_library_and_decodes(docs):
 
 
 def test_quality_counts_and_verdicts(spark, docs):
-    found = by_id(fertility.filter_documents(spark, docs, fertility.read_piece_model()))
+    found = by_id(fertility.filter_documents(spark, docs, docs, fertility.read_piece_model()))
     assert [found[i]["n_words"] for i in range(len(ODD))] == [len((t or "").encode().split()) for t in ODD]
     assert found[4]["kept"] and not found[4]["base_failed"]
     assert found[0]["base_failed"] and not found[0]["kept"]
@@ -62,6 +63,20 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert (one["n_words"], one["n_repeat_words"], one["n_dup_lines"]) == (9, 6, 1)
 
 
+def test_many_garbled_documents_do_not_become_usual(spark):
+    # Invented prose; a third of all rows is the same kind of text with symbols at each word.
+    draw = random.Random(5)
+    words = ["".join(draw.choices(["the", "ing", "er", "on", "an", "st", "re"], k=draw.randint(1, 3)))
+             for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(80, 400))) for _ in range(90)]
+    rows = [(i, " ".join(w + "#%&*$"[len(w) % 5] * 3 for w in t.split()) if i >= 60 else t,
+             "rare" if i == 89 else "en") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(fertility.filter_documents(
+        spark, docs, docs.where("doc_id < 40"), fertility.read_piece_model()))
+    assert [i for i in range(90) if found[i]["kept"]] == list(range(60))
+
+
 def test_secrets_with_and_without_mandatory_trigrams(spark):
     texts = [None, "", 'Api_Key = "abc123xyz"', "AKIA" + "Q" * 16, "0af" * 10, "token: abc",
              "ghp_" + "g1" * 18]
