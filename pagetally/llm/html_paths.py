@@ -3,12 +3,14 @@
 Menus, adverts and footers put short, unpunctuated strings on their paths;
 articles put long, punctuated ones on theirs. Per page and path, text length
 and punctuation are added up, smoothed over neighbouring paths and fused into
-one score. The element that holds the well-scored paths is the article.
+one score. The articles around the well-scored paths are the main text; a page
+without article elements has it in the element that holds all these paths.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 
@@ -109,6 +111,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def article_around(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the outermost article element, or else of the main element; empty without one."""
+    for tag in ("article", "main"):
+        for depth, step in enumerate(path):
+            if step.rstrip("0123456789") == tag:
+                return path[: depth + 1]
+    return ()
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks joined by line breaks; empty if the page has no text."""
     found = blocks(page or "")
@@ -130,17 +141,17 @@ def main_text(page: str | None) -> str:
     smooth = 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
     fused = np.sqrt(ratio * smooth) * np.array([length[p] for p in paths])
     chosen = [p for p, s in zip(paths, fused) if s >= 0.1 * fused.max()]
-    # The article is the innermost element around all chosen paths, or an
-    # article or main element that one of them lies in.
-    shared = chosen[0][:-1]
-    for path in chosen[1:]:
-        same = [a == b for a, b in zip(shared, path[:-1])]
-        shared = shared[: same.index(False) if False in same else len(same)]
     best = paths[int(fused.argmax())]
-    for depth, step in enumerate(best[:-1]):
-        if step.startswith(("article", "main")) and depth >= len(shared):
-            shared = best[: depth + 1]
-    return "\n".join(words for path, words in found if path[: len(shared)] == shared)
+    if article_around(best):
+        roots = {article_around(path) for path in chosen} - {()}
+    else:
+        roots = {tuple(os.path.commonprefix([path[:-1] for path in chosen]))}
+    kept = [any(path[: len(root)] == root for root in roots) for path, _ in found]
+    titles = [i for i, (path, _) in enumerate(found) if any(step.startswith("h1") for step in path)]
+    if not any(kept[i] for i in titles):  # the headline can stand before the element with the text
+        for i in [i for i in titles if i < kept.index(True)][-1:]:
+            kept[i] = True
+    return "\n".join(words for (_, words), keep in zip(found, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", drop=()) -> DataFrame:

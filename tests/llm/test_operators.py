@@ -104,6 +104,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_paths.main_text(None) == html_paths.main_text("") == ""
 
 
+def test_main_text_is_the_whole_article_and_every_article():
+    long = "<p>" + "A long sentence, with a comma. " * 20 + "</p>"
+    text = " ".join(["A long sentence, with a comma."] * 20)
+    nested = f"<article><h1>Title</h1><p>Lead.</p><div class='body'>{long * 3}</div></article>"
+    assert html_paths.main_text(f"<body><p>Out.</p>{nested}") == "\n".join(["Title", "Lead.", *[text] * 3])
+    several = f"<main><article><h2>One</h2>{long}</article><article><h2>Two</h2>{long}</article></main>"
+    assert html_paths.main_text(several) == "\n".join(["One", text, "Two", text])
+    outside = f"<div><h1>Title</h1><div>{long * 2}</div></div>"
+    assert html_paths.main_text(outside) == "\n".join(["Title", text, text])
+
+
 def test_archives_reject_records_inside_payloads(spark):
     inner = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     payloads = [None, "", inner, "z" * 1500, "z" * 1500, "é" * 600]
