@@ -34,45 +34,64 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr br".split()
 )
-# Elements that are never part of an article, and words in class, id or role that say the same.
+# Elements that are hardly ever part of an article, and names in class, id or role that say the same.
 ASIDE = set("nav footer aside form button select dialog menu head".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|"
-    r"disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|"
-    r"replies|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_ASIDE_WORD = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|"
+    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|"
+    r"sidebar|signup|social|sponsored|subscribe|toolbar|widget)"
 )
+# Words that only say where or in what form such a part stands; "has-sidebar" is no sidebar.
+_PLACE = (
+    r"(?:site|page|post|main|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|container|form|"
+    r"items?|links?|list|posts|section|text|wrapper|[0-9]+)"
+)
+ASIDE_NAMES = re.compile(
+    rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_PLACE}))*(?!\S)", re.I)
+# These never hold the article, however long their text is.
+NEVER_MAIN = re.compile(r"comment|replies|disqus", re.I)
 # What closes an open element of the same group without an end tag.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# The path of a text, the text, and the elements around it that look like no article.
+Block = tuple[tuple[str, ...], str, tuple[str, ...]]
 PUNCTUATION = re.compile(r"[.,;:!?…。、，؟।]")
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with its path of block elements.
 
+    The third part names the elements around it that look like no article.
+    Text that can't be one, such as that of menus, is left out.
+
     Path steps are numbered tags, such as ``div3`` for the third element of
     the page if it is a div, so that a path names one element.
     """
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, numbered tag, lies aside
+    found: list[Block] = []
+    stack: list[tuple[str, str, tuple[str, ...] | None]] = []  # tag, numbered tag, elements aside
     text: list[str] = []
     done = count = 0
 
     def flush() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if words and not (stack and stack[-1][2]):
-            found.append((tuple(step for tag, step, _ in stack if tag not in INLINE), words))
+        aside = stack[-1][2] if stack else ()
+        if words and aside is not None:
+            found.append((tuple(step for tag, step, _ in stack if tag not in INLINE), words, aside))
 
     def close(depth: int) -> None:
         if any(tag not in INLINE for tag, _, _ in stack[depth:]):
             flush()
         del stack[depth:]
 
+    def read(piece: str) -> None:
+        if stack and stack[-1][0] == "head" and piece.strip():
+            close(len(stack) - 1)  # a head holds no text, so its end tag was left out
+        text.append(piece)
+
     token = TOKEN.search(page)
     while token:
-        text.append(page[done : token.start()])
+        read(page[done : token.start()])
         done = token.end()
         tag = (token[2] or "").lower()
         if not tag:
@@ -89,6 +108,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if tag == "hr":
                 flush()
         else:
+            if stack and stack[-1][0] == "head":
+                close(len(stack) - 1)
             if tag not in INLINE:
                 flush()
                 if stack and (same := CLOSES.get(tag)):
@@ -100,13 +121,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             count += 1
             named = token[3] and " ".join(v for a in ATTRIBUTE.findall(token[3]) for v in a if v)
             top = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
-            aside = (bool(stack) and stack[-1][2]) or tag in ASIDE or top or (
-                tag not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(named)))
-            if aside and not (stack and stack[-1][2]) and tag in INLINE:
-                aside = False
-            stack.append((tag, f"{tag}{count}", aside))
+            step, aside = f"{tag}{count}", stack[-1][2] if stack else ()
+            if aside is not None and tag not in INLINE and tag not in ("html", "body", "article", "main"):
+                names = " ".join(ASIDE_NAMES.findall(named)) if named else ""
+                if tag in ("nav", "footer", "head") or NEVER_MAIN.search(names):
+                    aside = None
+                elif tag in ASIDE or top or names:
+                    aside = (*aside, step)
+            stack.append((tag, step, aside))
         token = TOKEN.search(page, done)
-    text.append(page[done:])
+    read(page[done:])
     flush()
     return found
 
@@ -120,9 +144,34 @@ def article_around(path: tuple[str, ...]) -> tuple[str, ...]:
     return ()
 
 
+def without_asides(found: list[Block]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks outside elements that look like no article.
+
+    An element that holds most of the page's punctuated text is the article or
+    surrounds it, whatever its name. Beside an article element it isn't.
+    """
+    held: dict[str, int] = defaultdict(int)
+    total = 0
+    known = False
+    for path, words, aside in found:
+        if PUNCTUATION.search(words):
+            total += len(words)
+            known = known or (not aside and bool(article_around(path)))
+            for step in aside:
+                held[step] += len(words)
+    main = {step for step, size in held.items() if 2 * size > total}
+
+    def belongs(path: tuple[str, ...], aside: tuple[str, ...]) -> bool:
+        article = article_around(path)
+        beside = known and not (article and aside[0] in path[len(article) :])
+        return main.issuperset(aside) and not beside
+
+    return [(path, words) for path, words, aside in found if not aside or belongs(path, aside)]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks joined by line breaks; empty if the page has no text."""
-    found = blocks(page or "")
+    found = without_asides(blocks(page or ""))
     if not found:
         return ""
     length: dict[tuple[str, ...], float] = defaultdict(float)

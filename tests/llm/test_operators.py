@@ -115,6 +115,19 @@ def test_main_text_is_the_whole_article_and_every_article():
     assert html_paths.main_text(outside) == "\n".join(["Title", text, text])
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>T</title><body>", "<head><title>T</title>", "<head></head><body><form>",
+    "<body><div class='content has-sidebar'>", "<body><div class='no-sidebar'>", "<body><div id='widget'>",
+    "<body><div class='post has-comments'>",
+])
+def test_main_text_in_elements_that_look_like_none(start):
+    article = "<h1>Title</h1><p>First, a long sentence.</p><p>Second, a longer sentence.</p>"
+    aside = "<div class='site-footer'>Bye.</div><div class='comments'><p>" + "I agree, fully. " * 50 + "</p></div>"
+    text = "Title\nFirst, a long sentence.\nSecond, a longer sentence."
+    assert html_paths.main_text(start + article + aside) == text
+    assert html_paths.main_text(f"{start}<article>{article}</article>{aside}") == text
+
+
 def test_archives_reject_records_inside_payloads(spark):
     inner = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     payloads = [None, "", inner, "z" * 1500, "z" * 1500, "é" * 600]
