@@ -1,6 +1,6 @@
 """Licence texts found by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings don't
+Case, punctuation, white space, title and copyright lines and equivalent spellings don't
 change what a licence says. Texts without them are hashed, and the hashes are
 joined with those of known licences. Whole texts and single lines are looked
 up alike, so that a notice inside a document counts too.
@@ -8,10 +8,13 @@ up alike, so that a notice inside a document counts too.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Standard licence texts and the notices by which works name their licence.
+# Short licence texts and the notices by which works name their licence; long texts are in license_texts.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -50,30 +53,54 @@ ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFT
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
     "organisation": "organization", "favour": "favor", "honour": "honor", "whilst": "while",
-    "per cent": "percent", "creative commons": "cc", "https": "http",
+    "per cent": "percent",
+    "copyright owner": "copyright holder", "copyright holders": "copyright holder", "creative commons": "cc", "https": "http",
 }
 
 
+# Lines that begin a sentence with "copyright" or an item (c) belong to the licence.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright\b(?!\s*(?:,|(?:holders?|owners?|notices?|licen[sc]es?|laws?|and|or|in|"
+    r"is|on|to|by|for|the|statement|treaty|interest|permission|protection|disclaimer)\b))|"
+    r"\(c\)(?=[^\n]*\b(?:19|20)[0-9]{2}\b)|©|all rights reserved\W*$)[^\n]*$"
+)
+TITLE_LINE = (
+    r"(?m)^ ?(?:the )?(?:(?:mit|isc|expat|(?:(?:new|modified|revised|simplified) )?(?:[23] clause )?bsd"
+    r"(?: [23] clause)?) )?license(?: (?:mit|isc|expat))? ?$"
+)
+# The organisation's name differs from work to work.
+NAMED = r"neither the names? of .{1,200}? nor the names? of"
+
+
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without copyright lines and empty ones."""
-    text = F.regexp_replace(
-        F.lower(F.coalesce(text, F.lit(""))),
-        r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright\b|\(c\)|©)[^\n]*$", "",
-    )
+    """The lines of a text in canonical form, without title, copyright and empty lines."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for old, new in SPELLINGS.items():
         text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.regexp_replace(text, TITLE_LINE, "")
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line))
     return F.filter(lines, lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+    return F.sha2(F.regexp_replace(F.array_join(lines, " "), NAMED, "neither the name nor"), 256)
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """All known texts, the long ones also without their appendix and without numbers of list items."""
+    texts = list(KNOWN)
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        whole = file.read_text("utf-8")
+        terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", whole)[0]
+        for text in {whole, terms, terms.removesuffix("END OF TERMS AND CONDITIONS")}:
+            texts += [(file.name.removesuffix(".txt"), t) for t in (text, re.sub(r"(?m)^\s*[0-9]\. ", "", text))]
+    return texts
 
 
-def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Digest and id of each known text; texts that say the same count once."""
-    table = spark.createDataFrame(texts, "license_id string, text string")
+    table = spark.createDataFrame(texts or known_texts(), "license_id string, text string")
     digests = table.select(text_digest(canonical_lines(F.col("text"))).alias("digest"), "license_id")
     return digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
 

@@ -8,7 +8,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import textwrap
 import zlib
+from importlib.resources import files
 
 import pytest
 
@@ -167,6 +170,22 @@ def test_licences_by_canonical_text(spark):
         2: ("MIT", False, 1), 3: ("MIT", True, 0), 4: ("MIT", True, 0)}
 
 
+def test_complete_licence_files(spark):
+    # The names in the copyright lines are made up.
+    texts = {name: files("pagetally.llm").joinpath(f"license_texts/{name}.txt").read_text("utf-8")
+             for name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "BSD-3-Clause")}
+    bsd = " ".join(texts["BSD-3-Clause"].split()).replace("the copyright holder nor", "Body Inc. nor")
+    bsd = textwrap.fill(re.sub(r" [123]\. ", " * ", bsd), 60)
+    texts |= {
+        "MIT": "MIT License\n\nCopyright (c) 2020 A. Body\n\n" + textwrap.fill(licenses.KNOWN[3][1], 78),
+        "ISC": "ISC License\n\nCopyright 2020 A. Body\n\n" + textwrap.fill(licenses.KNOWN[4][1], 50),
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Body Inc.\nAll rights reserved.\n\n" + bsd,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = licenses.find_licenses(docs, licenses.known_licenses(spark)).where("whole_text").collect()
+    assert {r["doc_id"]: r["license_id"] for r in found} == {name: name for name in texts}
+
+
 def test_benchmark_passages_exact_and_near(spark):
     item = " ".join(WORDS[200:260])
     near = item.replace("word230", "changed")
