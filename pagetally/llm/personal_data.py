@@ -48,8 +48,13 @@ DISGUISES = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 STANDS_FOR = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
-HINTS = ["(at", "[at", "{at", "<at", "( at", "[ at", " dot ", "dot)", "dot]", "dot}", *INVISIBLE]
-RUN_OF_DIGITS = re.compile(rf"{_WORD}(?:\W+{_WORD}){{3}}", re.IGNORECASE)
+# A quick search for what any disguise needs, so that most texts are not rewritten. Spelled digits
+# only matter beside other digits, with what may stand between the digits of an identifier.
+HINTS = [f"{bracket}{space}{word}" for bracket in "([{<" for space in ("", " ") for word in ("at", "dot")]
+HINTS += [" dot ", *INVISIBLE]
+_BETWEEN = r"[\x20().+-]*"
+SPOKEN = re.compile(
+    rf"(?:\bplus\x20|{_WORD}{_BETWEEN})(?:{_WORD}|[0-9])|[0-9]{_BETWEEN}{_WORD}", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -142,7 +147,7 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int, int]]] | None:
     plain = text if text.isascii() else text.translate(PLAIN)
     lower = plain.lower()
     hidden = any(h in lower for h in HINTS)
-    spoken = sum(lower.count(w) for w in SPELLED) >= 4 and RUN_OF_DIGITS.search(plain)
+    spoken = any(w in lower for w in ("plus ", *SPELLED)) and SPOKEN.search(plain)
     if plain == text and not hidden and not spoken:
         return None
     changes = [(i, i + 1, b) for i, (a, b) in enumerate(zip(text, plain)) if a != b] \

@@ -100,6 +100,19 @@ def test_personal_data_spans_lie_in_the_source():
     assert personal_data.find("look at the dot there") == ([], [])
 
 
+@pytest.mark.parametrize("hidden", [
+    # Made-up addresses and numbers, each with one disguise.
+    *[f"jane {a}{s}at{s}{b} example.com" for a, b in ("()", "[]", "{}", "<>") for s in ("", " ")],
+    *[f"jane@example {a}{s}dot{s}{b} com" for a, b in ("()", "[]", "{}", "<>") for s in ("", " ")],
+    "jane at example dot com", "plus 49 151 23456789", "+49 one five one 23456789", "+49 151 2345 nine",
+    "192.168.one.20", "jane@exam\u200bple.com",
+])
+def test_each_disguise_alone_is_found(hidden):
+    base, more = personal_data.find(f"write: {hidden}, please")
+    assert personal_data.redact(f"write: {hidden}, please", base + more) in (
+        "write: [email], please", "write: [phone], please", "write: [ip], please")
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<body><nav><a>Home</a></nav><article><h1>Title</h1><p>First, a &amp; b.<p>Second  one."
             "</article><div class='comments'><p>I agree, fully.</p></div><footer>Bye</footer>")
