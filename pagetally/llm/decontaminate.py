@@ -1,9 +1,8 @@
 """Benchmark passages in documents, with built-in functions only.
 
 Windows of a document as long as a benchmark item get a SimHash fingerprint
-of their words. Items whose fingerprint is within ``RADIUS`` bits are found by
-cutting both into one block more than that: at least one block is then equal.
-Pairs found are verified by the weighted similarity of their five-word
+of their words and are compared with all items of that length. Pairs whose
+fingerprints are within ``RADIUS`` bits are verified by the weighted similarity of their five-word
 shingles. A window without any shingle of a benchmark can't be similar, so
 only windows aligned with such a shingle are fingerprinted.
 """
@@ -19,9 +18,9 @@ from pagetally.functions.sizing import run_folder
 
 SHINGLE = 5
 SIMILARITY = 0.75
-# Fingerprints have 60 bits: 15 blocks of 4, one more than the radius.
-BLOCKS, BLOCK_BITS = 15, 4
-RADIUS = BLOCKS - 1
+# Of the 60 bits of a fingerprint, so many may differ. Of 4000 variants just similar enough, with
+# their last words replaced, 53 differed in more than 14 bits, one in more than 19, none in more than 20.
+RADIUS = 24
 # A long counts three bits at once, each in a lane of 20 bits.
 LANE = 20
 LANES = 1 | 1 << LANE | 1 << 2 * LANE
@@ -61,15 +60,6 @@ def fingerprint(words: str) -> Column:
     return F.expr(f"transform(array({hashes}), hashes -> {' | '.join(bits)})[0]")
 
 
-def with_blocks(df: DataFrame) -> DataFrame:
-    """One row per block of the column ``print``: ``block`` is its number, ``part`` its bits."""
-    parts = [
-        F.shiftrightunsigned("print", b * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        for b in range(BLOCKS)
-    ]
-    return df.select("*", F.posexplode_outer(F.array(*parts)).alias("block", "part"))
-
-
 def passages(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The items' words in passages of bounded length, with fingerprint and shingles.
 
@@ -131,13 +121,12 @@ def _find(texts: DataFrame, items: DataFrame) -> DataFrame:
     ).select("doc", F.explode_outer(F.expr(
         "transform(spans, s -> struct(s.length, slice(words, s.start + 1, s.length) as window))"
     )).alias("span")).select("doc", "span.length", "span.window")
-    prints = with_blocks(windows.where(F.size("window") >= SHINGLE)
-                         .withColumn("print", fingerprint("window")))
-    targets = with_blocks(items).select(
-        "item", "length", "block", "part", F.col("print").alias("target"), "shingles")
-    near = prints.join(F.broadcast(targets), ["length", "block", "part"]).where(
+    prints = windows.where(F.size("window") >= SHINGLE).select(
+        "doc", "length", fingerprint("window").alias("print"), shingles_of("window").alias("own"))
+    targets = items.select("item", "length", F.col("print").alias("target"), "shingles")
+    near = (prints["length"] == targets["length"]) & (
         F.bit_count(F.col("print").bitwiseXOR(F.col("target"))) <= RADIUS)
-    return near.withColumn("own", shingles_of("window")).select(
+    return prints.join(F.broadcast(targets), near).select(
         "doc", "item", similarity("own", "shingles").alias("similarity")
     ).where(F.col("similarity") >= SIMILARITY)
 

@@ -210,6 +210,19 @@ def test_benchmark_passages_exact_and_near(spark):
     assert found[3]["similarity"] == 1.0 and 0.75 <= found[4]["similarity"] < 1
 
 
+def test_passages_just_similar_enough_are_found(spark):
+    # Made-up items, each in a document with as many last words replaced as the similarity allows.
+    draw = random.Random(1)
+    items = [draw.choices(WORDS, k=draw.randint(18, 40)) for _ in range(400)]
+    changed = [(len(item) - 4) // 7 for item in items]
+    texts = [" ".join([*item[:-k], *(f"new{draw.random()}" for _ in range(k))]) for item, k in zip(items, changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_passages(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(400)]
+
+
 def test_near_copies_share_a_component(spark, docs):
     found = by_id(jaccard_join.link_documents(spark, docs))
     assert [found[i]["component_id"] for i in range(len(ODD))] == [0, 1, 2, 3, 4, 4, 4, 7, 8]
