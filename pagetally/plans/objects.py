@@ -10,10 +10,21 @@ from pagetally.functions.sizing import run_folder
 from pagetally.operators.index import merge_index
 from pagetally.plans.ingest import range_load_ids, visible_index
 from pagetally.sinks.writers import stored, write_loads, write_table
-from pagetally.sources.objects import is_manifest, object_listings, object_pages, unpack
+from pagetally.sources.objects import manifest_texts, object_listings, object_pages
 from pagetally.sources.tables import load
 
 
+def object_mentions(objects: DataFrame, names: NameList) -> DataFrame:
+    """Pages of the WET objects that mention a name: ``path, is_whole, url, mask, codes``.
+
+    An object that doesn't unpack to its end gives one row with ``is_whole = false``.
+    """
+    # A generator keeps the search for names in one place: a filter would repeat it.
+    found = F.filter(F.array(names.mask_of_text(F.col("text"))), lambda m: (m != 0) | ~F.col("is_whole"))
+    pages = object_pages(objects).select("path", "is_whole", "url", F.explode(found).alias("mask"))
+    return pages.withColumn("codes", names.codes_of_mask(F.col("mask")))
+
+
 def ingest_objects(objects: DataFrame, names: NameList, store: str, work: str) -> None:
     """Write the loads of all listed WET objects to ``store``, up to three listings each.
 
@@ -24,19 +35,16 @@ def ingest_objects(objects: DataFrame, names: NameList, store: str, work: str) -
     Running a load again replaces only that load, even when it has no page.
     """
     names.validate()
-    listings = stored(object_listings(objects), f"{work}/listings")
-    pages = object_pages(objects)
-    # A generator keeps the search for names in one place: a filter would repeat it.
-    found = F.filter(F.array(names.mask_of_text(F.col("text"))), lambda m: (m != 0) | ~F.col("is_whole"))
-    mentions = stored(pages.select("path", "is_whole", "url", F.explode(found).alias("mask")), f"{work}/mentions")
+    manifests = stored(manifest_texts(objects), f"{work}/manifests")
+    listings = stored(object_listings(manifests, objects), f"{work}/listings")
+    mentions = stored(object_mentions(objects, names), f"{work}/mentions")
 
     write_table(listings.where("not is_stored").drop("is_stored"), f"{work}/quarantine/lines")
-    is_broken = F.udf(lambda content: unpack(content) is None, "boolean")
-    manifests = objects.where(is_manifest()).where(is_broken("content")).select("path")
-    write_table(mentions.where("not is_whole").select("path").union(manifests), f"{work}/quarantine/objects")
+    broken = mentions.where("not is_whole").select("path").union(manifests.where("value is null").select("path"))
+    write_table(broken, f"{work}/quarantine/objects")
 
     loads = range_load_ids(listings.where("is_stored"))
-    copies = mentions.where("is_whole").join(loads, "path").withColumn("codes", names.codes_of_mask(F.col("mask")))
+    copies = mentions.where("is_whole").join(loads, "path")
     write_loads(merge_index(copies, keys=("period", "load_id", "url")), store, loads)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,36 +20,81 @@ from pagetally.functions.text import strip_trailing_blanks
 MANIFEST_NAME = "wet.paths.gz"
 START = b"WARC/1.0\r\n"
 END = b"\r\n\r\n"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = "path string, is_whole boolean, header string, body binary"
 # Records are handed to Spark in portions of about this many bytes.
 PORTION_BYTES = 16_000_000
+# Objects are unpacked in pieces of this many bytes.
+PIECE_BYTES = 1_000_000
+# What unpacking raises for an object that is cut off or damaged.
+BROKEN = (EOFError, OSError, zlib.error)
 
 
 def read_objects(spark: SparkSession, base: str) -> DataFrame:
     """All objects under ``base``, with paths relative to it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
+    return _relative(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base), base)
+
+
+def stream_objects(spark: SparkSession, base: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The objects under ``base`` as a stream of whole files, oldest first, as ``read_objects`` gives them."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).schema(FILE_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _relative(reader.load(base), base)
+
+
+def _relative(files: DataFrame, base: str) -> DataFrame:
     name = base.rstrip("/").split("://")[-1].strip("/") + "/"
     return files.select(
         F.substring_index("path", name, -1).alias("path"), F.col("modificationTime").alias("landed_at"), "content")
 
 
-def unpack(content: bytes | None) -> bytes | None:
-    """The unpacked bytes of all gzip members; None unless they unpack to their end."""
+def pieces(content: pa.Buffer) -> Iterator[bytes]:
+    """Unpack all gzip members piece by piece. Raises one of ``BROKEN`` unless they unpack to their end."""
+    if not content.size:
+        raise EOFError("an empty object has no gzip member")
+    with gzip.GzipFile(fileobj=pa.BufferReader(content)) as file:
+        while piece := file.read(PIECE_BYTES):
+            yield piece
+
+
+def unpacks(content: pa.Buffer) -> bool:
+    """Whether all members unpack to their end; only one piece is held at a time."""
     try:
-        return gzip.decompress(content) if content else None
-    except (EOFError, OSError, zlib.error):
-        return None
+        return all(map(bool, pieces(content)))
+    except BROKEN:
+        return False
 
 
-def _records(batches):
+def split_records(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of an unpacked WET file that comes in pieces, without the separators around them.
+
+    Only the record being read is held. A separator may lie across two
+    pieces, so the last bytes of each piece are searched again with the next.
+    """
+    separator = END + START
+    held, rest, start = [], b"", START
+    for part in parts:
+        first, *others = (rest + part).split(separator)
+        for other in others:
+            yield b"".join([*held, first]).removeprefix(start)
+            held, first, start = [], other, b""
+        cut = max(len(first) - len(separator) + 1, 0)
+        held.append(first[:cut])
+        rest = first[cut:]
+    yield b"".join([*held, rest]).removeprefix(start).removesuffix(END)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Objects are unpacked twice: first to see that they are whole, so that no page of a broken one gets out."""
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = unpack(content.as_py())
-            if data is None:
+            buffer = content.as_buffer() or pa.py_buffer(b"")
+            if not unpacks(buffer):
                 yield pa.RecordBatch.from_pylist([{"path": path, "is_whole": False}], schema=ARROW_SCHEMA)
                 continue
             rows, held = [], 0
-            for record in data.removeprefix(START).removesuffix(END).split(END + START):
+            for record in split_records(pieces(buffer)):
                 header, _, body = record.partition(END)
                 rows.append({"path": path, "is_whole": True, "header": header.decode("utf-8", "replace"), "body": body})
                 held += len(record)
@@ -88,24 +134,26 @@ def object_pages(objects: DataFrame) -> DataFrame:
     )
 
 
-def object_listings(objects: DataFrame) -> DataFrame:
-    """Lines of the manifest objects: ``period, file_seq, path, is_stored``.
+def manifest_texts(objects: DataFrame) -> DataFrame:
+    """The manifest objects, unpacked: ``path, value``; the value is NULL where one doesn't unpack to its end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buffers = [content.as_buffer() or pa.py_buffer(b"") for content in batch.column(1)]
+            texts = [b"".join(pieces(b)).decode("utf-8", "replace") if unpacks(b) else None for b in buffers]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["path", "value"])
+
+    return objects.where(is_manifest()).select("path", "content").mapInArrow(run, "path string, value string")
+
+
+def object_listings(manifests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Lines of the manifests (``manifest_texts``): ``period, file_seq, path, is_stored``.
 
     The period is the manifest's folder, ``file_seq`` the line from 0. A line
-    that names no stored WET object has ``is_stored = false``.
+    that names no WET object of ``objects`` has ``is_stored = false``.
     """
-
-    def run(batches):
-        for batch in batches:
-            texts = [unpack(c.as_py()) for c in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([t and t.decode("utf-8", "replace") for t in texts], pa.string())],
-                ["manifest", "value"])
-
-    manifests = objects.where(is_manifest()).select("path", "content")
-    texts = manifests.mapInArrow(run, "manifest string, value string")
-    lines = texts.where("value is not null").select(
-        F.element_at(F.split("manifest", "/"), -2).alias("period"),
+    lines = manifests.where("value is not null").select(
+        F.element_at(F.split("path", "/"), -2).alias("period"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("file_seq", "line"),
     ).select("period", F.col("file_seq").cast("long"), strip_trailing_blanks(F.col("line")).alias("path"))
     stored = objects.where(~is_manifest()).select("path", F.lit(True).alias("is_stored")).distinct()
