@@ -41,15 +41,15 @@ BREAK = b"\xff"
 # Word numbers take this many bits, so that three of them fit one key.
 WORD_BITS = 21
 # A trie holds at most this many phrases, and a container this many before it bursts.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 400_000
 CONTAINER_PHRASES = 50_000
 # A task forgets its words beyond this many.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 # The bitmap of frequent words or pairs takes an eighth of this many bytes (8 MB), however many there are.
 FILTER_BITS = 1 << 26
 
 # Texts are read in slices of about this many characters.
-SLICE = 2_000_000
+SLICE = 1_000_000
 
 COUNTED = "lang string, phrase string, n long"
 
