@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import run_folder
 from pagetally.functions.text import strip_trailing_blanks, utf8_length
 from pagetally.operators.index import lookup_urls as lookup, to_postings as explode_postings
+from pagetally.operators.inversions import overtaken_by
 from pagetally.operators.mentions import tag_mentions as tag, with_mentions
 from pagetally.operators.redelivery import drop_redelivered
 from pagetally.plans.crawl import Crawl, listed_records, mention_index, tagged_copies
 from pagetally.plans.ingest import quarantine_manifest
-from pagetally.sinks.writers import write_postings, write_table
+from pagetally.sinks.writers import stored, write_postings, write_table
 from pagetally.sources import manifest as mf
 from pagetally.sources import records as rec
 
@@ -147,27 +147,39 @@ def record_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---- postings and lookups ----------------------------------------------------
 
 
+POSTINGS = "url string, period string, entity string"
+
+
+def build_postings(crawl: Crawl, names: NameList, path: str) -> None:
+    """Write the postings of all names to ``path``, by period and name and in URL order."""
+    postings = explode_postings(mention_index(crawl, names), names)
+    periods = [r["period"] for r in crawl.periods().collect()]
+    write_postings(postings, path, "period", periods, f"{run_folder(crawl.spark, 'postings')}/staged")
+
+
 def to_postings(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
     """Explode the index into postings and write them, each period rebuilt whole."""
     crawl = Crawl(spark, folder)
-    names = crawl.names(list_name)
-    postings = explode_postings(mention_index(crawl, names), names)
-    periods = [r["period"] for r in crawl.periods().collect()]
-    run = run_folder(spark, "to_postings")
-    target = f"{run}/postings"
-    write_postings(postings, target, "period", periods, f"{run}/staged")
-    return spark.read.schema(postings.schema).parquet(target).select("period", "url", "entity")
+    target = f"{run_folder(spark, 'to_postings')}/postings"
+    build_postings(crawl, crawl.names(list_name), target)
+    return spark.read.schema(POSTINGS).parquet(target).select("period", "url", "entity")
 
 
 def lookup_urls(spark: SparkSession, folder: str, full_name: str | None = None,
                 period: str | None = None, limit: int | None = None,
-                list_name: str = "default") -> DataFrame:
-    """URLs filed under one name (the list's first name by default), in key order."""
+                list_name: str = "default", postings: str | None = None) -> DataFrame:
+    """URLs filed under one name (the list's first name by default), in key order.
+
+    ``postings`` names a folder written by ``build_postings``. A lookup reads
+    only the name's own part of it, never page text. Without it, the postings
+    are built first.
+    """
     crawl = Crawl(spark, folder)
     names = crawl.names(list_name)
-    full_name = full_name or sorted(names.names, key=lambda n: n.position)[0].full_name
-    postings = explode_postings(mention_index(crawl, names), names)
-    return lookup(postings, full_name, period, limit)
+    if postings is None:
+        postings = f"{run_folder(spark, 'lookup_urls')}/postings"
+        build_postings(crawl, names, postings)
+    return lookup(spark.read.schema(POSTINGS).parquet(postings), full_name or names.ordered[0].full_name, period, limit)
 
 
 def period_url_churn(spark: SparkSession, folder: str, earlier: str = "CC-MAIN-2014-49",
@@ -224,47 +236,19 @@ def duplicate_capture_report(spark: SparkSession, folder: str, list_name: str =
     )
 
 
-def _overtaken(group: pd.DataFrame) -> pd.DataFrame:
-    """For each listing, how many later listings of the crawl arrived earlier.
-
-    Counted with a Fenwick tree over arrival ranks in one pass from the last
-    listing to the first: O(n log n) for a crawl's n files.
-    """
-    group = group.sort_values("line_no", kind="stable").reset_index(drop=True)
-    arrival = group["landed_at"].to_numpy()
-    ranks = np.searchsorted(np.unique(arrival), arrival)
-    tree = np.zeros(len(ranks) + 1, dtype=np.int64)
-    result = np.zeros(len(ranks), dtype=np.int64)
-    for i in range(len(ranks) - 1, -1, -1):
-        r = int(ranks[i])
-        total, j = 0, r
-        while j > 0:
-            total += tree[j]
-            j -= j & -j
-        result[i] = total
-        j = r + 1
-        while j < len(tree):
-            tree[j] += 1
-            j += j & -j
-    group["overtaken_by"] = result
-    return group[group["overtaken_by"] > 0][["crawl", "line_no", "landed_at", "overtaken_by"]]
-
-
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Listings whose file arrived after the file of a later listing of the same crawl.
 
-    Arrival per file is one aggregate over the records; the inversion count
-    then runs per crawl over one row per listed file (the manifest, not the
-    records).
+    Arrival per file is one aggregate over the records; the pairs out of order
+    are then counted over one row per listed file.
     """
     crawl = Crawl(spark, folder)
     arrivals = crawl.wet_records.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
     listed = crawl.listings().select(F.col("uri").alias("file_path"), F.col("period").alias("crawl"),
                                      F.col("file_seq").alias("line_no"))
-    timed = listed.join(arrivals, "file_path").select("crawl", "line_no", "landed_at")
-    return timed.groupBy("crawl").applyInPandas(
-        _overtaken, "crawl string, line_no bigint, landed_at timestamp, overtaken_by bigint"
-    )
+    timed = stored(listed.join(arrivals, "file_path").select("crawl", "line_no", "landed_at"),
+                   f"{run_folder(spark, 'late_file_report')}/arrivals")
+    return overtaken_by(timed, "crawl", "line_no", "landed_at")
 
 
 # ---- approximate sizes -------------------------------------------------------

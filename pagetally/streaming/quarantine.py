@@ -12,28 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetally.functions.text import utf8_length
+from pagetally.sources.records import incomplete_records
 from pagetally.streaming.ingest import FILES_PER_TRIGGER, record_stream, run_available
 
 
-def failing_records(records: DataFrame) -> DataFrame:
-    """Failing ``conversion`` records with the first reason that applies (body kept)."""
-    body_bytes = utf8_length(F.col("body"))
-    reason = (
-        F.when(F.col("target_uri").isNull(), F.lit("no_uri"))
-        .when(body_bytes < F.col("content_length"), F.lit("short_body"))
-        .when(body_bytes > F.col("content_length"), F.lit("long_body"))
-    )
-    return records.where(F.col("warc_type") == "conversion").select(
-        "record_id", "file_path", F.col("target_uri").alias("url"), "content_length",
-        body_bytes.alias("body_bytes"), reason.alias("reason"), "body",
-    ).where(F.col("reason").isNotNull())
-
-
 def stream_quarantine(spark: SparkSession, source: str, schema: StructType, table: str,
                       checkpoint: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Append each trigger's new failing records to ``table`` (partitioned by trigger)."""
-    failing = failing_records(record_stream(spark, source, schema, files_per_trigger)).dropDuplicates(
+    failing = incomplete_records(record_stream(spark, source, schema, files_per_trigger)).dropDuplicates(
         ["record_id"]
     )
 
