@@ -5,7 +5,7 @@ compressed with a dictionary that all documents share, and follows a skippable
 frame with its id, its number of tokens, its frame's length and a hash of the
 dictionary. Another, empty skippable frame ends it. Shards follow each other
 in ascending order of document id. The index, built from the shards, names
-each document's shard and byte offset.
+each document's shard and byte offset. The dictionary lies beside the shards.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 import struct
 import zlib
 from array import array
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow as pa
 import regex
 import xxhash
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,13 @@ END_FRAME = b"\x50\x2a\x4d\x18\0\0\0\0"
 HEADER = "<4sIqqIQ"  # magic, size, doc id, tokens, frame length, dictionary hash
 HEADER_SIZE = struct.calcsize(HEADER)
 HEADER_MAGIC = b"\x51\x2a\x4d\x18"
-MEMO_WORDS = 400_000
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# A worker forgets its encoded words beyond about this many bytes; each word costs some besides its letters.
+MEMO_BYTES = 100_000_000
+WORD_COST = 400
 # What words of Latin letters, digits and ASCII signs don't hold.
-NOT_PLAIN = re.compile("[^!-~\x80-\u024f]")
+NOT_PLAIN = "[^!-~\x80-\u024f]"
+# Shards hold about this many bytes, because they are read whole when the index is built.
+SHARD_BYTES = 64_000_000
 # The dictionary is trained on this many documents at most, and on their first tokens.
 DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_TOKENS = 2000
@@ -69,8 +74,13 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        pattern = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]
+        settings = json.loads(tokenizer_json)
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]
+        # The tokenizer looks for its added tokens in the text as it is, before anything else.
+        added = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self.whole = re.compile("|".join(["[\x1c-\x1f]", *added])).search
+        self.not_plain = re.compile("|".join([NOT_PLAIN, *added])).search
+        self.held = 0
         self.split = regex.compile(pattern["Regex"] + "| ").findall
         self.letters = byte_letters()
         # Ids as 32-bit integers: bytes are small, and joining them is the fastest way to put texts together.
@@ -87,11 +97,13 @@ class WordEncoder:
     def learn(self, texts: list[list[str]]) -> None:
         words = set(chain.from_iterable(texts))
         new = words.difference(self.words)
-        if len(self.words) + len(new) > MEMO_WORDS:
+        self.held += sum(map(len, new)) + WORD_COST * len(new)
+        if self.held > MEMO_BYTES:
             self.words.clear()
             self.parts.clear()
             new = words
-        others = [w for w in new if NOT_PLAIN.search(w)]
+            self.held = sum(map(len, new)) + WORD_COST * len(new)
+        others = [w for w in new if self.not_plain(w)]
         self.words.update((w, array("I", self.encode(w)).tobytes()) for w in others)
         plain = list(new.difference(others))
         # One search splits all words; a space follows the parts of each.
@@ -108,14 +120,20 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]):
         """The ids of each text, as numpy arrays."""
-        for part in portions([t or "" for t in texts]):
+        for part in portions([t or "" for t in texts], 1_000_000):
             # Python also splits at the separators U+001C to U+001F, which the tokenizer keeps.
-            words = [[t] if SEPARATORS.search(t) else t.split() for t in part]
+            words = [[t] if self.whole(t) else t.split() for t in part]
             self.learn(words)
             for row in words:
                 yield np.frombuffer(b"".join(map(self.words.__getitem__, row)), "<u4")
 
 
+@cache
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, which keeps the words it has learnt."""
+    return WordEncoder(tokenizer_json)
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None = END_ID,
                      text_col: str = "text", drop=()) -> DataFrame:
     """Add ``n_tokens`` and ``id_bytes``, the ids as little-endian 32-bit integers.
@@ -125,7 +143,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None =
     tail = np.array([] if end_id is None else [end_id], "<u4")
 
     def start():
-        encoder = WordEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
 
         def compute(texts: list) -> list:
             rows = [np.concatenate([ids, tail]).tobytes() for ids in encoder(texts)]
@@ -157,37 +175,60 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, text_col: str = "text
 
 def write_shards(docs: DataFrame, path: str, tokenizer_json: str, dictionary: bytes,
                  id_col: str = "doc_id", text_col: str = "text", end_id: int | None = END_ID) -> None:
-    """Encode every document and write the shards to ``path``, a new folder.
+    """Encode every document and write the shards to ``path``, a new folder, with the dictionary beside them.
 
     Documents with a NULL id have no place in the order and are left out.
     """
     name = xxhash.xxh3_64_intdigest(dictionary)
+    tail = b"" if end_id is None else struct.pack("<I", end_id)
 
     def run(batches):
+        encoder = shared_encoder(tokenizer_json)
         compress = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         ).compress
         for batch in batches:
-            records = []
-            for key, tokens, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                frame = compress(ids)
-                head = struct.pack(
-                    HEADER, HEADER_MAGIC, HEADER_SIZE - 8, key, tokens, len(frame), name)
-                records.append(head + frame)
+            keys, records = batch.column(0), []
+            for key, ids in zip(keys.to_pylist(), encoder(batch.column(1).to_pylist())):
+                data = ids.tobytes() + tail
+                frame = compress(data)
+                records.append(struct.pack(
+                    HEADER, HEADER_MAGIC, HEADER_SIZE - 8, key, len(data) // 4, len(frame), name) + frame)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(records, pa.binary())], ["key", "record"])
+                [keys, pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())],
+                ["key", "size", "record"])
 
-    source = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("_words"))
-    encoded = encode_documents(source, tokenizer_json, end_id, "_words", drop=["_words"])
+    spark = docs.sparkSession
+    spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").coalesce(1).write.parquet(
+        f"{path}-dictionary")
+    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("key"), text_col)
     # Finding the ranges reads all records once more, so they are stored rather than encoded twice.
-    encoded.mapInArrow(run, "key long, record binary").write.parquet(f"{path}-records")
-    records = docs.sparkSession.read.parquet(f"{path}-records")
-    ordered = records.repartitionByRange("key").sortWithinPartitions("key")
+    source.mapInArrow(run, "key long, size long, record binary").write.parquet(f"{path}-records")
+    records = spark.read.parquet(f"{path}-records")
+    shards = 1 + (records.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
+    shards = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = records.repartitionByRange(shards, "key").sortWithinPartitions("key")
     ordered.select(F.col("record").cast("string")).write.option(
         "lineSep", END_FRAME.decode("ascii")).text(path)
 
 
+def read_dictionary(spark: SparkSession, path: str) -> bytes:
+    """The dictionary that the shards at ``path`` were written with."""
+    return bytes(spark.read.parquet(f"{path}-dictionary").first()[0])
+
+
+def read_document(shard: str, offset: int, dictionary: bytes) -> np.ndarray:
+    """The ids of the one document at ``offset`` of a shard file; nothing else of the file is read."""
+    system, name = FileSystem.from_uri(re.sub("^file:/+", "file:///", shard))
+    with system.open_input_file(name) as file:
+        *_, length, used = struct.unpack(HEADER, file.read_at(HEADER_SIZE, offset))
+        if used != xxhash.xxh3_64_intdigest(dictionary):
+            raise ValueError(f"{shard} was written with another dictionary")
+        frame = file.read_at(length, offset + HEADER_SIZE)
+    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    return np.frombuffer(zstandard.ZstdDecompressor(dict_data=shared).decompress(frame), "<u4")
+
+
 def _documents(shard: bytes):
     """Offset, header and frame of each document in a shard."""
     at = 0
@@ -198,12 +239,13 @@ def _documents(shard: bytes):
         at = start + length + len(END_FRAME)
 
 
-def read_shards(spark: SparkSession, path: str, dictionary: bytes) -> DataFrame:
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Read the shards back: one row per document with its place and the checksum of its ids.
 
     ``shard`` and ``offset`` say where its header lies, ``start`` how many ids
-    all documents before it have.
+    all documents before it have. ``read_document`` takes both.
     """
+    dictionary = read_dictionary(spark, path)
     name = xxhash.xxh3_64_intdigest(dictionary)
 
     def run(batches):
@@ -249,4 +291,4 @@ def document_token_archive(spark: SparkSession, folder: str,
     dictionary = train_dictionary(docs, tokenizer_json)
     shards = run_folder(spark, "token-shards")
     write_shards(docs, shards, tokenizer_json, dictionary)
-    return read_shards(spark, shards, dictionary)
+    return read_shards(spark, shards)

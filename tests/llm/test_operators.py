@@ -160,17 +160,25 @@ def test_archives_reject_records_inside_payloads(spark):
     assert found["<urn:page:3>"]["refers_to"] == "<urn:page:4>"
 
 
-def test_token_archive_round_trip(spark, docs):
+def test_token_archive_round_trip(spark):
+    from tokenizers import Tokenizer
+
     with open(tokenizer(token_archive.TOKENIZER_FILE), encoding="utf-8") as f:
         text = f.read()
-    encoder = token_archive.WordEncoder(text)
+    library = Tokenizer.from_str(text)
+    special = "<|endoftext|>"
+    texts = [*ODD, special, f"a{special}b {special} C", f"word {TEXT}{special}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     path = run_folder(spark, "test-shards")
     token_archive.write_shards(docs, path, text, b"")
-    start = 0
-    for row in token_archive.read_shards(spark, path, b"").orderBy("doc_id").collect():
-        ids = [*encoder.encode(ODD[row["doc_id"]] or ""), token_archive.END_ID]
+    start, dictionary = 0, token_archive.read_dictionary(spark, path)
+    rows = token_archive.read_shards(spark, path).orderBy("doc_id").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = [*library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, token_archive.END_ID]
         raw = b"".join(i.to_bytes(4, "little") for i in ids)
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(raw))
+        assert token_archive.read_document(row["shard"], row["offset"], dictionary).tolist() == ids
         start += len(ids)
 
 
