@@ -41,10 +41,10 @@ HEADER = "<4sIqqIQ"  # magic, size, doc id, tokens, frame length, dictionary has
 HEADER_SIZE = struct.calcsize(HEADER)
 HEADER_MAGIC = b"\x51\x2a\x4d\x18"
 # A worker forgets its encoded words beyond about this many bytes; each word costs some besides its letters.
-MEMO_BYTES = 100_000_000
+MEMO_BYTES = 150_000_000
 WORD_COST = 400
 # What words of Latin letters, digits and ASCII signs don't hold.
-NOT_PLAIN = "[^!-~\x80-\u024f]"
+NOT_PLAIN = re.compile("[^!-~\x80-\u024f]")
 # Shards hold about this many bytes, because they are read whole when the index is built.
 SHARD_BYTES = 64_000_000
 # The dictionary is trained on this many documents at most, and on their first tokens.
@@ -77,9 +77,8 @@ class WordEncoder:
         settings = json.loads(tokenizer_json)
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]
         # The tokenizer looks for its added tokens in the text as it is, before anything else.
-        added = [re.escape(token["content"]) for token in settings["added_tokens"]]
-        self.whole = re.compile("|".join(["[\x1c-\x1f]", *added])).search
-        self.not_plain = re.compile("|".join([NOT_PLAIN, *added])).search
+        # Python also splits at the separators U+001C to U+001F, which the tokenizer keeps.
+        self.unsplit = [*"\x1c\x1d\x1e\x1f", *(token["content"] for token in settings["added_tokens"])]
         self.held = 0
         self.split = regex.compile(pattern["Regex"] + "| ").findall
         self.letters = byte_letters()
@@ -94,7 +93,7 @@ class WordEncoder:
         written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
 
-    def learn(self, texts: list[list[str]]) -> None:
+    def learn(self, texts: list[list[str]], whole: set[str]) -> None:
         words = set(chain.from_iterable(texts))
         new = words.difference(self.words)
         self.held += sum(map(len, new)) + WORD_COST * len(new)
@@ -103,7 +102,7 @@ class WordEncoder:
             self.parts.clear()
             new = words
             self.held = sum(map(len, new)) + WORD_COST * len(new)
-        others = [w for w in new if self.not_plain(w)]
+        others = [w for w in new if w in whole or NOT_PLAIN.search(w)]
         self.words.update((w, array("I", self.encode(w)).tobytes()) for w in others)
         plain = list(new.difference(others))
         # One search splits all words; a space follows the parts of each.
@@ -121,9 +120,9 @@ class WordEncoder:
     def __call__(self, texts: list[str | None]):
         """The ids of each text, as numpy arrays."""
         for part in portions([t or "" for t in texts], 1_000_000):
-            # Python also splits at the separators U+001C to U+001F, which the tokenizer keeps.
-            words = [[t] if self.whole(t) else t.split() for t in part]
-            self.learn(words)
+            whole = {t for t in part if any(mark in t for mark in self.unsplit)}
+            words = [[t] if t in whole else t.split() for t in part]
+            self.learn(words, whole)
             for row in words:
                 yield np.frombuffer(b"".join(map(self.words.__getitem__, row)), "<u4")
 
