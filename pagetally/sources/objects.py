@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pagetally.functions.text import strip_trailing_blanks
 MANIFEST_NAME = "wet.paths.gz"
 START = b"WARC/1.0\r\n"
 END = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = "path string, is_whole boolean, header string, body binary"
 # Records are handed to Spark in portions of about this many bytes.
@@ -108,6 +110,23 @@ ARROW_SCHEMA = pa.schema(
     [("path", pa.string()), ("is_whole", pa.bool_()), ("header", pa.string()), ("body", pa.binary())])
 
 
+def file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every record of WET files ``file_path, content``, gzipped or plain; a damaged file fails the read."""
+    for batch in batches:
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            parts = pieces(pa.py_buffer(content)) if content.startswith(GZIP_MAGIC) else [content]
+            rows, held = [], 0
+            for record in chain(split_records(parts), [None]):
+                if record is not None:
+                    rows.append(record)
+                    held += len(record)
+                if record is None or held > PORTION_BYTES:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * len(rows), pa.string()), pa.array(rows, pa.binary())],
+                        ["file_path", "value"])
+                    rows, held = [], 0
+
+
 def is_manifest(path: str = "path"):
     return F.col(path).endswith(f"/{MANIFEST_NAME}")
 

@@ -4,7 +4,7 @@ Two inputs are supported:
 
 * a table of already-split records (``record_id, file_path, record_no,
   warc_type, target_uri, warc_date, content_length, body, landed_at``), and
-* raw WET files, split into records by the text source's line separator.
+* raw WET files.
 
 Raw files are split in one of two framings. ``warc`` splits on the record
 boundary ``\\r\\n\\r\\nWARC/1.0\\r\\n``, parses the header, and takes exactly
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import utf8_length
+from pagetally.sources.objects import file_records
 
-WARC_DELIMITER = "\r\n\r\nWARC/1.0\r\n"
 RAW_DELIMITER = "WARC-Target-URI: "
 FRAMINGS = ("warc", "raw")
 
@@ -31,15 +31,19 @@ def read_wet_files(spark: SparkSession, paths, mode: str = "warc") -> DataFrame:
 
     Returns ``value`` (the record text, bytes kept as read) and ``file_path``.
     Gzip files are unsplittable, so each file is one task; many files spread
-    over all cores.
+    over all cores. In ``warc`` mode the separator at the file's end is taken
+    off too, which Spark's text source can't tell from the end of a body.
     """
     if mode not in FRAMINGS:
         raise ValueError(f"mode must be one of {FRAMINGS}")
-    delimiter = WARC_DELIMITER if mode == "warc" else RAW_DELIMITER
     if isinstance(paths, str):
         paths = [paths]
-    frame = spark.read.option("lineSep", delimiter).text(list(paths))
-    return frame.select("value", F.col("_metadata.file_path").alias("file_path"))
+    path = F.col("_metadata.file_path").alias("file_path")
+    if mode == "raw":
+        return spark.read.option("lineSep", RAW_DELIMITER).text(list(paths)).select("value", path)
+    files = spark.read.format("binaryFile").load(list(paths)).select(path, "content")
+    records = files.mapInArrow(file_records, "file_path string, value binary")
+    return records.select(F.col("value").cast("string").alias("value"), "file_path")
 
 
 def _header_field(header, name: str):
@@ -90,10 +94,7 @@ def frame_pages(raw: DataFrame, mode: str = "warc") -> DataFrame:
         "url",
         F.make_valid_utf8(body.cast("string")).alias("text"),
         F.octet_length(body).cast("long").alias("body_bytes"),
-        # Only a file's last record still has the separator behind its body.
-        F.when(F.octet_length("rest") == F.col("content_length"), True)
-        .otherwise(F.expr("substring(rest, cast(content_length as int) + 1) = X'0D0A0D0A'"))
-        .alias("is_complete"),
+        F.coalesce(F.octet_length("rest") == F.col("content_length"), F.lit(False)).alias("is_complete"),
     )
 
 

@@ -189,6 +189,19 @@ def test_warc_framing(spark, wet_file):
     assert [r["count"] for r in report] == [3, 2, 4, 3, 1, 1, 1, 1, 1, 2, 1, 1, 1, 1, 1]
 
 
+def test_a_last_record_cut_by_four_bytes_is_incomplete(spark):
+    folder = tempfile.mkdtemp(prefix="pagetally-wet-")
+    whole = _warc_record("http://e.example/1", b"Ted Cruz spoke") + _warc_record("http://e.example/2", b"Ted Cruz left")
+    cut = whole.removesuffix(b"left\r\n\r\n") + b"\r\n\r\n"
+    for name, data in {"whole": whole, "cut": cut, "gzipped": gzip.compress(cut)}.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(data)
+    found = {(r["file_path"].split("/")[-1], r["url"][-1]): r["is_complete"]
+             for r in framed_records(spark, folder, "warc").collect()}
+    assert found == {("whole", "1"): True, ("whole", "2"): True, ("cut", "1"): True, ("cut", "2"): False,
+                     ("gzipped", "1"): True, ("gzipped", "2"): False}
+
+
 def test_raw_framing_keys_by_first_line(spark, wet_file):
     pages = framed_records(spark, wet_file, "raw")
     tagged = {r["url"]: r["codes"] for r in with_mentions(pages, CANDIDATES).select("url", "codes").collect()}
