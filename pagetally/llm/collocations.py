@@ -41,15 +41,16 @@ BREAK = b"\xff"
 # Word numbers take this many bits, so that three of them fit one key.
 WORD_BITS = 21
 # A trie holds at most this many phrases, and a container this many before it bursts.
-TRIE_PHRASES = 400_000
+TRIE_PHRASES = 250_000
 CONTAINER_PHRASES = 50_000
 # A task forgets its words beyond this many.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 # The bitmap of frequent words or pairs takes an eighth of this many bytes (8 MB), however many there are.
 FILTER_BITS = 1 << 26
 
 # Texts are read in slices of about this many characters.
-SLICE = 1_000_000
+SLICE = 500_000
+ROWS = 2000
 
 COUNTED = "lang string, phrase string, n long"
 
@@ -85,8 +86,9 @@ def _rows(lang: str, phrases: list[str], counts: list[int]) -> pa.RecordBatch:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], bool]]:
-    for batch in batches:
-        langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+    # Only a few rows at a time become Python strings, which take memory beside the batch itself.
+    for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+        langs, texts = rows.column(0).to_pylist(), rows.column(1).to_pylist()
         for lang in sorted(set(langs)):
             for part, goes_on in slices([t for t, own in zip(texts, langs) if own == lang and t]):
                 yield lang, part, goes_on
