@@ -117,6 +117,8 @@ def link_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     The component is the least id that links reach. A document without words
     has no shingles and is linked with nothing, not even with another such.
+    Each input row gives one row: rows that share an id are linked by their own
+    texts, and so are rows with a NULL id, whose id never names a component.
     """
     folder = run_folder(spark, "jaccard")
 
@@ -124,7 +126,9 @@ def link_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    # Ids may repeat or be NULL, so a row is known by the hash of its id and text.
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn(
+        "row", F.xxhash64("doc", "text"))
     signed = stored(signatures(texts), "signatures")
     places = signed.where("node is not null").select("node", F.explode("keys").alias("key"))
 
@@ -134,9 +138,11 @@ def link_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     members = stored(places.join(shared, "key").select("key", "node", "pivot").distinct(), "members")
     bucket = members.groupBy("node").agg(F.min("pivot").alias("bucket"))
 
-    # One document stands for all with an equal set.
-    first = signed.join(bucket, "node").groupBy("node", "bucket").agg(F.min("doc").alias("doc"))
-    sets = stored(with_sets(texts.join(first, "doc")).select("node", "bucket", "shingles"), "sets")
+    # One row stands for all with an equal set.
+    first = signed.join(bucket, "node").groupBy("node", "bucket").agg(F.min("row").alias("row"))
+    sets = stored(with_sets(texts.drop("doc").join(first, "row")).select("node", "bucket", "shingles"), "sets")
+    if sets.groupBy("node").count().where("count > 1").take(1):  # rows repeated with id and text
+        sets = stored(sets.dropDuplicates(["node"]), "single-sets")
 
     components = sets.select("node", "bucket", F.col("node").alias("component"))
     for level in range(2):  # all nodes first, then one of each group found
