@@ -26,8 +26,8 @@ LANE = 20
 LANES = 1 | 1 << LANE | 1 << 2 * LANE
 # Benchmarks are sent to the tasks in portions of at most this many shingles.
 PORTION = 500_000
-# Longer items are matched passage by passage, which keeps the lanes from overflowing.
-MOST_WORDS = 1000
+# Lanes count fewer words than this. Longer windows are verified without a look at their fingerprints.
+MOST_WORDS = 1 << LANE - 1
 
 
 def words_of(text: Column) -> Column:
@@ -60,25 +60,16 @@ def fingerprint(words: str) -> Column:
     return F.expr(f"transform(array({hashes}), hashes -> {' | '.join(bits)})[0]")
 
 
-def passages(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The items' words in passages of bounded length, with fingerprint and shingles.
+def similarity(a: str, b: str) -> Column:
+    """Jaccard similarity of two sorted arrays of shingles, each weighted by how often it occurs.
 
-    Items of fewer than five words are too short to prove anything and match nothing.
+    Most shingles occur once. Only the further occurrences of the others are counted one by one.
     """
-    words = benchmark.select(F.col(id_col).alias("item"), words_of(F.col(text_col)).alias("all"))
-    starts = F.expr(f"sequence(0, greatest(size(all) - {SHINGLE}, 0), {MOST_WORDS})")
-    cut = words.select("item", "all", F.explode(starts).alias("at")).select(
-        "item", F.expr(f"slice(all, at + 1, {MOST_WORDS})").alias("words"))
-    return cut.where(F.size("words") >= SHINGLE).select(
-        "item", F.size("words").alias("length"), fingerprint("words").alias("print"),
-        shingles_of("words").alias("shingles"))
-
-
-def similarity(a: str, b: str) -> Column:
-    """Jaccard similarity of two arrays of shingles, each weighted by how often it occurs."""
+    more_a, more_b = (f"filter({s}, (v, i) -> i > 0 and v = get({s}, i - 1))" for s in (a, b))
     common = F.expr(
-        f"aggregate(array_intersect({a}, {b}), 0, (n, s) -> n + least("
-        f"size({a}) - size(array_remove({a}, s)), size({b}) - size(array_remove({b}, s))))")
+        f"size(array_intersect({a}, {b})) + transform(array(struct({more_a} as a, {more_b} as b)), more ->"
+        " aggregate(array_intersect(more.a, more.b), 0, (n, s) -> n + least("
+        "size(more.a) - size(array_remove(more.a, s)), size(more.b) - size(array_remove(more.b, s)))))[0]")
     return common / (F.size(a) + F.size(b) - common)
 
 
@@ -88,10 +79,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Documents with a passage at least ``SIMILARITY`` similar to a benchmark item.
 
     Columns: the document's id, ``item_id`` and the highest ``similarity``.
-    Every document is searched whole. Documents and items that are NULL, empty
-    or shorter than a shingle match nothing.
+    Documents are searched whole, and an item counts as a whole, however long.
+    Documents and items that are NULL, empty or shorter than a shingle match nothing.
     """
-    items = passages(benchmark, item_id_col, item_text_col)
+    words = benchmark.select(F.col(item_id_col).alias("item"), words_of(F.col(item_text_col)).alias("words"))
+    items = words.where(F.size("words") >= SHINGLE).select(
+        "item", F.size("words").alias("length"), fingerprint("words").alias("print"),
+        shingles_of("words").alias("shingles"))
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     portions = -(-total // PORTION) or 1
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -122,10 +116,10 @@ def _find(texts: DataFrame, items: DataFrame) -> DataFrame:
         "transform(spans, s -> struct(s.length, slice(words, s.start + 1, s.length) as window))"
     )).alias("span")).select("doc", "span.length", "span.window")
     prints = windows.where(F.size("window") >= SHINGLE).select(
-        "doc", "length", fingerprint("window").alias("print"), shingles_of("window").alias("own"))
-    targets = items.select("item", "length", F.col("print").alias("target"), "shingles")
+        "doc", "length", fingerprint("window").alias("print"), F.array_sort(shingles_of("window")).alias("own"))
+    targets = items.select("item", "length", F.col("print").alias("target"), F.array_sort("shingles").alias("shingles"))
     near = (prints["length"] == targets["length"]) & (
-        F.bit_count(F.col("print").bitwiseXOR(F.col("target"))) <= RADIUS)
+        (F.bit_count(F.col("print").bitwiseXOR(F.col("target"))) <= RADIUS) | (prints["length"] >= MOST_WORDS))
     return prints.join(F.broadcast(targets), near).select(
         "doc", "item", similarity("own", "shingles").alias("similarity")
     ).where(F.col("similarity") >= SIMILARITY)
