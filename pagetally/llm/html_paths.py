@@ -191,12 +191,18 @@ def main_text(page: str | None) -> str:
     fused = np.sqrt(ratio * smooth) * np.array([length[p] for p in paths])
     chosen = [p for p, s in zip(paths, fused) if s >= 0.1 * fused.max()]
     best = paths[int(fused.argmax())]
+    titles = [i for i, (path, _) in enumerate(found) if any(step.startswith("h1") for step in path)]
     if article_around(best):
         roots = {article_around(path) for path in chosen} - {()}
     else:
-        roots = {tuple(os.path.commonprefix([path[:-1] for path in chosen]))}
+        root = tuple(os.path.commonprefix([path[:-1] for path in chosen]))
+        start = next(i for i, (path, _) in enumerate(found) if path[: len(root)] == root)
+        for i in [i for i in titles if i < start][-1:]:  # an element with the headline holds all sections
+            wider = tuple(os.path.commonprefix([root, found[i][0][:-1]]))
+            if wider and not wider[-1].startswith(("html", "body")):
+                root = wider
+        roots = {root}
     kept = [any(path[: len(root)] == root for root in roots) for path, _ in found]
-    titles = [i for i, (path, _) in enumerate(found) if any(step.startswith("h1") for step in path)]
     if not any(kept[i] for i in titles):  # the headline can stand before the element with the text
         for i in [i for i in titles if i < kept.index(True)][-1:]:
             kept[i] = True

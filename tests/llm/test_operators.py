@@ -11,6 +11,7 @@ import random
 import re
 import textwrap
 import zlib
+from collections import Counter
 from importlib.resources import files
 
 import pytest
@@ -129,6 +130,8 @@ def test_main_text_is_the_whole_article_and_every_article():
     assert html_paths.main_text(several) == "\n".join(["One", text, "Two", text])
     outside = f"<div><h1>Title</h1><div>{long * 2}</div></div>"
     assert html_paths.main_text(outside) == "\n".join(["Title", text, text])
+    sections = f"<div><h1>Title</h1><section>{long * 3}</section><section><p>The end.</p></section></div>"
+    assert html_paths.main_text(f"<body><div>Menu</div>{sections}") == "\n".join(["Title", *[text] * 3, "The end."])
 
 
 @pytest.mark.parametrize("start", [
@@ -231,6 +234,47 @@ def test_passages_just_similar_enough_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(400)]
 
 
+def test_long_items_count_as_a_whole(spark):
+    # A made-up item of 3010 words in which phrases repeat.
+    draw = random.Random(3)
+    item = [w for _ in range(301) for w in draw.choice([WORDS[:10], draw.choices(WORDS, k=10)])]
+    near = [*item[:1500], *(["other"] * 5), *item[1505:]]
+    texts = [" ".join(item[-10:]), " ".join(item[:1000]), " ".join(["start", *near, "end"]), " ".join(item)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = by_id(decontaminate.find_passages(docs, benchmark))
+
+    def shingles(words):
+        return Counter(zip(*(words[i:] for i in range(5))))
+
+    a, b = shingles(item), shingles(near)
+    assert {i: r["similarity"] for i, r in found.items()} == {
+        2: pytest.approx((a & b).total() / (a | b).total()), 3: 1.0}
+
+
+def test_components_equal_brute_force_with_repeated_and_missing_ids(spark):
+    # Made-up texts: variants of a few, some rows repeated, some ids shared by different texts or NULL.
+    draw = random.Random(7)
+    bases = [draw.choices(WORDS, k=draw.randint(3, 90)) for _ in range(12)]
+    rows = []
+    for i in range(150):
+        words = list(draw.choice(bases))
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(len(words))] = draw.choice(WORDS)
+        rows.append((None if i % 29 == 0 else i - i % 3 if i % 5 == 0 else i, " ".join(words)))
+    rows += rows[:40:3]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} for w in (t.split() for _, t in rows)]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    ids = {g: [rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None] for g in group}
+    expected = Counter((rows[i][0], len(sets[i]), min(ids[g], default=None)) for i, g in enumerate(group))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, jaccard_join.link_documents(spark, docs).collect())) == expected
+
+
 def test_near_copies_share_a_component(spark, docs):
     found = by_id(jaccard_join.link_documents(spark, docs))
     assert [found[i]["component_id"] for i in range(len(ODD))] == [0, 1, 2, 3, 4, 4, 4, 7, 8]
