@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import run_folder
 from pagetally.operators import summary as sm
+from pagetally.operators.history import name_spans
 from pagetally.operators.index import ranked_urls, to_postings
 from pagetally.operators.mentions import decode_codes
 from pagetally.plans.crawl import Crawl, mention_index
@@ -187,6 +188,15 @@ def store_postings_build(spark: SparkSession, folder: str, list_name: str = "def
     return spark.read.schema(postings.schema).parquet(target).select("crawl", "row_key", "entity")
 
 
+def name_history(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
+    """When each page gained and lost each name, from all stored versions of its code cell.
+
+    The rows with ``valid_from <= t`` and ``valid_to`` NULL or later than ``t``
+    are what the store showed at time ``t``.
+    """
+    return name_spans(code_cells(_cells(spark, folder)), _names(spark, folder, list_name))
+
+
 def upsert_index_store(spark: SparkSession, folder: str, list_name: str = "default",
                        store: str | None = None) -> DataFrame:
     """Merge newly ingested rows into the store: new rows replace a page's codes wholly.
