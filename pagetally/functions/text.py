@@ -44,6 +44,14 @@ def url_host(url: Column) -> Column:
     return F.when(url.contains("://"), F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
 
 
+def url_address(url: Column) -> Column:
+    """The URL without fragment, ``http(s)://``, ``www.`` and closing slashes, its host in lower case."""
+    bare = F.regexp_replace(F.regexp_replace(url, "(?s)#.*", ""), r"\A(?i:https?://)?(?i:www\.)?", "")
+    host = F.regexp_extract(bare, r"\A[^/?]*", 0)
+    return F.regexp_replace(F.concat(F.lower(host), F.substring(bare, F.char_length(host) + 1, F.char_length(bare))),
+                            r"/+\z", "")
+
+
 def utc_month(ts: Column) -> Column:
     """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone; NULL stays NULL."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
