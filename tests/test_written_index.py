@@ -44,6 +44,23 @@ def test_a_batch_rewrites_only_its_ranges(spark):
     assert {r["version"]: r["n"] for r in versions}[1] <= 3
 
 
+def test_a_batch_opens_only_the_versions_it_needs(spark):
+    path = f"{run_folder(spark, 'versions-test')}/index"
+    create_index(spark, path)
+    latest, given = {}, []
+    for version in range(3):
+        given.append(("C1", "same", "AB"[version % 2], 1, version))
+        merge_batch(spark.createDataFrame(given[-1:], INDEX), path, version, latest)
+    assert list(latest.values()) == [2]
+    merge_batch(spark.createDataFrame([("C2", f"u{i}", "A", 1, 1) for i in range(90)], INDEX), path, 3, latest)
+    found = merged_index(spark, path)
+    assert found.count() == 91 and tuple(found.where("period = 'C1'").first()) == given[-1]
+    # Versions come first in the layout, and a batch adds few files however many pages it has.
+    files = [f.split("/index/")[1].split("/") for f in spark.read.parquet(path).inputFiles()]
+    assert {f[0] for f in files} >= {f"version={v}" for v in range(4)}
+    assert sum(f[0] == "version=3" for f in files) <= 16
+
+
 def test_lookups_read_written_postings_alone(spark, sf001):
     crawl = Crawl(spark, sf001)
     path = f"{run_folder(spark, 'lookup-test')}/postings"
