@@ -7,11 +7,14 @@ from urllib.parse import urlparse
 
 import pytest
 
+from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import run_folder
 from pagetally.streaming.quarantine import stream_quarantine
+from pagetally.streaming.reports import stream_postings, visible_postings
 
 RECORD = ("record_id long, file_path string, warc_type string, target_uri string, content_length long, body string,"
           " landed_at timestamp")
+NAMES = NameList.of(["Ann Lee", "Bo Roe"])
 
 
 @pytest.fixture
@@ -42,3 +45,13 @@ def test_quarantine(spark, crawl):
     stream_quarantine(spark, f"{run}/records", schema, f"{run}/out", f"{run}/checkpoint", 1)
     assert [r["record_id"] for r in spark.read.parquet(f"{run}/out").collect()] == [91]
     _parts(spark, run)
+
+
+def test_postings(spark, crawl):
+    run, schema, listings = crawl
+    stream_postings(spark, f"{run}/records", schema, listings, NAMES, f"{run}/out", f"{run}/checkpoint", 1)
+    found = {(r["url"], r["entity"]) for r in visible_postings(spark, f"{run}/out").collect()}
+    assert found == {("u0", "Bo Roe"), *((f"u{i}", "Ann Lee") for i in range(1, 60))}
+    # One file for each name and trigger, not one for each part of the state.
+    assert len(spark.read.parquet(f"{run}/out/events").inputFiles()) <= 2 * len(NAMES.names)
+    _parts(spark, run)
