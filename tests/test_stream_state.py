@@ -10,7 +10,7 @@ import pytest
 from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import run_folder
 from pagetally.streaming.quarantine import stream_quarantine
-from pagetally.streaming.reports import stream_postings, visible_postings
+from pagetally.streaming.reports import published_counts, stream_postings, stream_summary_counts, visible_postings
 
 RECORD = ("record_id long, file_path string, warc_type string, target_uri string, content_length long, body string,"
           " landed_at timestamp")
@@ -47,6 +47,14 @@ def test_quarantine(spark, crawl):
     _parts(spark, run)
 
 
+def test_counts(spark, crawl):
+    run, schema, listings = crawl
+    stream_summary_counts(spark, f"{run}/records", schema, listings, NAMES, f"{run}/out", f"{run}/checkpoint", 1)
+    counts = {r["label"]: r["count"] for r in published_counts(spark, f"{run}/out").collect()}
+    assert sorted(counts.values()) == [0, 1, 59]
+    _parts(spark, run)
+
+
 def test_postings(spark, crawl):
     run, schema, listings = crawl
     stream_postings(spark, f"{run}/records", schema, listings, NAMES, f"{run}/out", f"{run}/checkpoint", 1)
