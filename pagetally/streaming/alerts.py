@@ -1,8 +1,9 @@
 """Alerts: the first time that a URL names a watched person, while WET files stream in.
 
-The written alert table is the memory of the job. Each trigger looks up its own
-few new mentions there, so a URL and name that were reported once are never
-reported again, also not by a run with a new checkpoint.
+The written alert table is the memory of the job. A run reads it once, at its
+first trigger, and then adds what its own triggers find. So a URL and name that
+were reported once are never reported again, also not by a run with a new
+checkpoint, and a trigger costs no more because many came before it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pagetally.streaming.ingest import FILES_PER_TRIGGER, load_prefix, record_st
 
 ALERTS = "full_name string, url string, landed_at timestamp, file_path string"
 KEY = ["full_name", "url"]
+# What is known lies in at most this many folders before they are merged.
+FOLDERS = 16
 
 
 def first_mentions(records: DataFrame, listed: DataFrame, names: NameList) -> DataFrame:
@@ -59,12 +62,28 @@ def stream_alerts(spark: SparkSession, source: str, schema: StructType, listings
     listed = stored(listings.select(F.col("uri").alias("file_path")).distinct(),
                     f"{run_folder(spark, 'alert-files')}/listed")
 
+    folders: list[str] = []
+
+    def reported(work: str, trigger: str) -> DataFrame:
+        """The mentions reported before this trigger."""
+        if not folders:
+            # A trigger that is repeated after a stop replaces its alerts, so these don't count.
+            old = read_alerts(spark, path).where(F.col("trigger") != trigger)
+        elif len(folders) < FOLDERS:
+            return spark.read.schema(ALERTS).parquet(*folders).select(*KEY)
+        else:
+            old = spark.read.schema(ALERTS).parquet(*folders)
+        known = stored(old.select(*KEY).distinct(), f"{work}/known")
+        folders[:] = [f"{work}/known"]
+        return known
+
     def report(batch: DataFrame, batch_id: int) -> None:
         trigger = f"{load_prefix(checkpoint)}-{batch_id:08d}"
-        found = stored(first_mentions(batch, listed, names), f"{run_folder(spark, 'alert-trigger')}/found")
+        work = run_folder(spark, "alert-trigger")
+        found = stored(first_mentions(batch, listed, names), f"{work}/found")
         # The old alerts are only scanned: what this trigger found is small and goes to them.
-        earlier = read_alerts(spark, path).where(F.col("trigger") != trigger).select(*KEY)
-        known = earlier.join(found.select(*KEY), KEY, "left_semi")
+        known = reported(work, trigger).join(found.select(*KEY), KEY, "left_semi")
         write_table(found.join(known, KEY, "left_anti").withColumn("trigger", F.lit(trigger)), path, ["trigger"])
+        folders.append(f"{work}/found")
 
     run_available(record_stream(spark, source, schema, files_per_trigger), report, checkpoint)

@@ -9,6 +9,7 @@ import pytest
 
 from pagetally.functions.dictionary import NameList
 from pagetally.functions.sizing import run_folder
+from pagetally.streaming import alerts
 from pagetally.streaming.quarantine import stream_quarantine
 from pagetally.streaming.reports import published_counts, stream_postings, stream_summary_counts, visible_postings
 
@@ -63,3 +64,17 @@ def test_postings(spark, crawl):
     # One file for each name and trigger, not one for each part of the state.
     assert len(spark.read.parquet(f"{run}/out/events").inputFiles()) <= 2 * len(NAMES.names)
     _parts(spark, run)
+
+
+@pytest.mark.parametrize("folders", [1, 16])
+def test_alerts_are_read_once_in_a_run(spark, crawl, monkeypatch, folders):
+    run, schema, listings = crawl
+    reads, read = [], alerts.read_alerts
+    monkeypatch.setattr(alerts, "FOLDERS", folders)
+    monkeypatch.setattr(alerts, "read_alerts", lambda *args: reads.append(args) or read(*args))
+    args = (spark, f"{run}/records", schema, listings, NAMES, f"{run}/out")
+    alerts.stream_alerts(*args, f"{run}/checkpoint", 1)
+    assert len(reads) == 1
+    alerts.stream_alerts(*args, f"{run}/new", 1)
+    found = [(r["url"], r["full_name"]) for r in read(spark, f"{run}/out").collect()]
+    assert len(found) == 61 and set(found) == {("u0", "Bo Roe"), *((f"u{i}", "Ann Lee") for i in range(60))}
