@@ -101,6 +101,17 @@ def test_rerun_without_pages_clears_its_load_only(spark):
     assert [r["url"] for r in read_loads(spark, store).collect()] == ["http://b.example/"]
 
 
+def test_load_written_without_ranges_is_sorted_and_replaced_as_a_whole(spark):
+    store = f"{run_folder(spark, 'direct-test')}/index"
+    rows = spark.createDataFrame([(f"u{i * 7 % 50:02}", "A", 1, i, "p", "one") for i in range(50)],
+                                 "url string, codes string, mask long, file_seq long, period string, load_id string")
+    write_loads(rows.repartition(3), store, by_range=False)
+    files = read_loads(spark, store).groupBy(F.input_file_name()).agg(F.collect_list("url").alias("urls")).collect()
+    assert sum(len(f["urls"]) for f in files) == 50 and all(f["urls"] == sorted(f["urls"]) for f in files)
+    write_loads(rows.where("file_seq < 3"), store, by_range=False)
+    assert {r["url"] for r in read_loads(spark, store).collect()} == {"u00", "u07", "u14"}
+
+
 def test_coverage_of_committed_failed_and_overlapping_loads(spark):
     listed = spark.range(8).select(F.lit("c").alias("period"), F.col("id").alias("file_seq"))
     # A made-up run log: an open-ended range, a failed load, and a short load inside a long one.
