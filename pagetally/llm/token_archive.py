@@ -45,6 +45,8 @@ MEMO_BYTES = 150_000_000
 WORD_COST = 400
 # What words of Latin letters, digits and ASCII signs don't hold.
 NOT_PLAIN = re.compile("[^!-~\x80-\u024f]")
+# Beyond these letters, the lower case of a letter may depend on those around it.
+FAR_LETTER = re.compile("[^\0-\u024f]")
 # Shards hold about this many bytes, because they are read whole when the index is built.
 SHARD_BYTES = 64_000_000
 # The dictionary is trained on this many documents at most, and on their first tokens.
@@ -102,7 +104,9 @@ class WordEncoder:
             self.parts.clear()
             new = words
             self.held = sum(map(len, new)) + WORD_COST * len(new)
-        others = [w for w in new if w in whole or NOT_PLAIN.search(w)]
+        others = []
+        if whole or NOT_PLAIN.search("".join(new)):
+            others = [w for w in new if w in whole or NOT_PLAIN.search(w)]
         self.words.update((w, array("I", self.encode(w)).tobytes()) for w in others)
         plain = list(new.difference(others))
         # One search splits all words; a space follows the parts of each.
@@ -121,7 +125,8 @@ class WordEncoder:
         """The ids of each text, as numpy arrays."""
         for part in portions([t or "" for t in texts], 1_000_000):
             whole = {t for t in part if any(mark in t for mark in self.unsplit)}
-            words = [[t] if t in whole else t.split() for t in part]
+            # Words that differ by case only are learnt once.
+            words = [[t] if t in whole else (t if FAR_LETTER.search(t) else t.lower()).split() for t in part]
             self.learn(words, whole)
             for row in words:
                 yield np.frombuffer(b"".join(map(self.words.__getitem__, row)), "<u4")

@@ -163,6 +163,19 @@ def test_archives_reject_records_inside_payloads(spark):
     assert found["<urn:page:3>"]["refers_to"] == "<urn:page:4>"
 
 
+def test_words_that_differ_by_case_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    with open(tokenizer(token_archive.TOKENIZER_FILE), encoding="utf-8") as f:
+        settings = f.read()
+    library, encoder = Tokenizer.from_str(settings), token_archive.WordEncoder(settings)
+    texts = ["Word word WORD", "\u00c9t\u00e9 \u00c9T\u00c9", "\u0130a \u023aB i\u0307a", "\u039f\u03a3 \u03a3A Word"]
+    found = [ids.tolist() for ids in encoder(texts[:2])]
+    assert len(encoder.words) == 2
+    found += [ids.tolist() for ids in encoder(texts[2:])]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_archive_round_trip(spark):
     from tokenizers import Tokenizer
 
