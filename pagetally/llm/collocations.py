@@ -4,19 +4,21 @@ Phrases are counted exactly, in three passes over the texts: words, pairs of
 frequent words, then phrases of three and four words whose pairs are all
 frequent. A rarer part rules out the whole, so no frequent phrase is lost.
 
-Each task counts in a trie of word numbers. Its upper levels are shallow; the
-rest of a phrase is a key in a hash container. A container that grows large
-bursts into one for each next word. When the trie holds too many phrases,
-whole subtrees leave it as sorted runs, which Spark merges by phrase.
+Each task counts in a trie of word numbers. Its upper levels are shallow; below
+them, containers hold the phrases as sorted arrays. A container that grows
+large bursts into one for each next digit of the word numbers. When the trie
+holds too many phrases, whole containers leave it as sorted runs, which Spark
+merges by phrase.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,13 +40,17 @@ CHARACTERS = bytes.maketrans(
 # Stands for the end of a piece; UTF-8 text never holds this byte.
 BREAK = b"\xff"
 
-# Word numbers take this many bits, so that three of them fit one key.
+# Word numbers take this many bits, so that two of them fit one key.
 WORD_BITS = 21
-# A trie holds at most this many phrases, and a container this many before it bursts.
-TRIE_PHRASES = 250_000
+# Each level of a trie tells this many bits of a word number apart.
+DIGIT_BITS = 7
+# A trie holds at most about this many phrases, and a container this many before it bursts.
+TRIE_PHRASES = 1_000_000
 CONTAINER_PHRASES = 50_000
-# A task forgets its words beyond this many.
+# A task forgets its frequent words beyond this many.
 KNOWN_WORDS = 200_000
+# While words are counted, a task holds this many counts before they leave.
+WORD_COUNTS = 1_000_000
 # The bitmap of frequent words or pairs takes an eighth of this many bytes (8 MB), however many there are.
 FILTER_BITS = 1 << 26
 
@@ -72,16 +78,18 @@ def slices(texts: list[str]) -> Iterator[tuple[list[str], bool]]:
             at = end
 
 
-def tokens(texts: list[str]) -> list[bytes]:
+def tokens(texts: list[str]) -> pa.DictionaryArray:
     """All words in order, lower-cased, with ``BREAK`` after each piece."""
     data = "\n".join(texts).encode("utf-8", "replace").translate(CHARACTERS)
     # Other white space belongs to words, so words are split at single spaces.
-    return [*filter(None, data.replace(b"\n", b" " + BREAK + b" ").split(b" ")), BREAK]
+    data = data.replace(b"\n", b" " + BREAK + b" ") + b" " + BREAK
+    found = pc.split_pattern(pa.array([data], pa.large_binary()), b" ").flatten()
+    return found.filter(pc.greater(pc.binary_length(found), 0)).dictionary_encode()
 
 
-def _rows(lang: str, phrases: list[str], counts: list[int]) -> pa.RecordBatch:
+def _rows(lang: str, phrases: pa.Array, counts: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
+        [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
         ["lang", "phrase", "n"])
 
 
@@ -96,114 +104,139 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word; the empty word has those of all words of the language."""
-    counts: dict[str, Counter] = {}
+    counts: dict[str, list[pa.Table]] = {}
 
     def leave() -> Iterator[pa.RecordBatch]:
-        for lang, seen in counts.items():
-            seen.pop(BREAK, None)
-            yield _rows(lang, ["", *(w.decode() for w in seen)], [sum(seen.values()), *seen.values()])
+        for lang, parts in counts.items():
+            seen = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            seen = seen.filter(pc.not_equal(seen["word"], pa.scalar(BREAK, pa.large_binary()))).combine_chunks()
+            yield _rows(lang, pa.array([""]), [pc.sum(seen["n_sum"]).as_py() or 0])
+            for part in seen.to_batches(max_chunksize=CONTAINER_PHRASES):
+                yield _rows(lang, part["word"], part["n_sum"])
         counts.clear()
 
     for lang, texts, _ in _by_language(batches):
-        counts.setdefault(lang, Counter()).update(tokens(texts))
-        if sum(map(len, counts.values())) > KNOWN_WORDS:
+        found = tokens(texts)
+        counts.setdefault(lang, []).append(
+            pa.table({"word": found.dictionary, "n": np.bincount(found.indices.to_numpy())}))
+        if sum(len(part) for parts in counts.values() for part in parts) > WORD_COUNTS:
             yield from leave()
     yield from leave()
 
 
+# Keys of the first two words, keys of the other ones, and counts.
+Run = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def merged(runs: list[Run]) -> Run:
+    """All phrases in order, each once with the sum of its counts."""
+    high, low, counts = map(np.concatenate, zip(*runs))
+    order = np.lexsort((low, high)) if low.any() else np.argsort(high)
+    high, low = high[order], low[order]
+    first = np.ones(len(high), bool)
+    first[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    starts = np.flatnonzero(first)
+    return high[starts], low[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
 class PhraseTrie:
-    """Counts phrases, each given as its first word's number and a key of up to three further ones.
+    """Counts phrases, each given as a key of its first two words' numbers and one of the others'.
 
-    A node maps a word number to a container or, once that has burst, to
-    another node. A container maps the rest of the phrase to its count.
+    A node maps the next digit of the first key to a container or, once that
+    has burst, to another node. A container is a list of sorted runs, which
+    are merged whenever they have doubled.
     """
 
     def __init__(self) -> None:
-        self.root: dict[int, Counter | dict] = {}
+        self.root: dict[int, list[Run] | dict] = {}
         self.size = 0
 
-    def add(self, heads: np.ndarray, rests: np.ndarray) -> None:
-        self._add(self.root, heads, rests, 2 * WORD_BITS)
-
-    def _add(self, node: dict, heads: np.ndarray, rests: np.ndarray, shift: int) -> None:
-        order = np.argsort(heads, kind="stable")
-        heads, rests = heads[order], rests[order]
-        starts = np.flatnonzero(np.diff(heads, prepend=-1))
-        keys = rests.tolist()
-        for head, start, end in zip(heads[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-            below = node.get(head)
-            if below is None:
-                below = node[head] = Counter()
+    def add(self, high: np.ndarray, low: np.ndarray) -> None:
+        self._add(self.root, merged([(high, low, np.ones(len(high), np.int64))]), 2 * WORD_BITS - DIGIT_BITS)
+
+    def _add(self, node: dict, run: Run, shift: int) -> None:
+        digits = run[0] >> shift & (1 << DIGIT_BITS) - 1
+        starts = np.flatnonzero(np.diff(digits, prepend=-1))
+        for digit, start, end in zip(digits[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(digits)]):
+            below = node.setdefault(digit, [])
+            # Copies, because a slice would keep the whole run in memory.
+            part = tuple(column[start:end].copy() for column in run)
             if type(below) is dict:
-                self._add(below, rests[start:end] >> shift, rests[start:end] & ((1 << shift) - 1), shift - WORD_BITS)
+                self._add(below, part, shift - DIGIT_BITS)
                 continue
-            before = len(below)
-            below.update(keys[start:end])
-            self.size += len(below) - before
-            if len(below) > CONTAINER_PHRASES and shift:
-                node[head] = self._burst(below, shift)
+            below.append(part)
+            self.size += end - start
+            held = self._size(below)
+            if len(below) > 1 and held > 2 * len(below[0][0]):
+                below[:] = [merged(below)]
+                self.size -= held - self._size(below)
+            if self._size(below[:1]) > CONTAINER_PHRASES and shift:
+                self.size -= self._size(below)
+                node[digit] = {}
+                self._add(node[digit], merged(below), shift - DIGIT_BITS)
 
     @staticmethod
-    def _burst(container: Counter, shift: int) -> dict:
-        node: dict[int, Counter] = {}
-        for rest, n in container.items():
-            node.setdefault(rest >> shift, Counter())[rest & ((1 << shift) - 1)] = n
-        return node
-
-    def _run(self, node: Counter | dict, prefix: int, shift: int) -> Iterator[tuple[int, int]]:
-        for key in sorted(node):
-            if type(node) is dict:
-                yield from self._run(node[key], prefix | key << shift, shift - WORD_BITS)
-            else:
-                yield prefix | key, node[key]
+    def _size(container: list[Run]) -> int:
+        return sum(len(high) for high, _, _ in container)
 
-    def _size(self, node: Counter | dict) -> int:
-        return sum(map(self._size, node.values())) if type(node) is dict else len(node)
+    def _containers(self, node: dict) -> Iterator[tuple[dict, int]]:
+        for digit, below in node.items():
+            if type(below) is dict:
+                yield from self._containers(below)
+            else:
+                yield node, digit
 
-    def spill(self, keep: int) -> Iterator[tuple[int, Iterator[tuple[int, int]]]]:
-        """Take out whole subtrees, the largest first, until at most ``keep`` phrases are left; each is a sorted run."""
-        sizes = {head: self._size(below) for head, below in self.root.items()}
-        for head in sorted(sizes, key=sizes.get, reverse=True):
+    def spill(self, keep: int) -> Iterator[Run]:
+        """Take out whole containers, the largest first, until at most ``keep`` phrases are left; each is a sorted run."""
+        places = sorted(self._containers(self.root), key=lambda place: -self._size(place[0][place[1]]))
+        for node, digit in places:
             if self.size <= keep:
                 break
-            self.size -= sizes[head]
-            yield head, self._run(self.root.pop(head), 0, 2 * WORD_BITS)
+            container = node.pop(digit)
+            self.size -= self._size(container)
+            yield merged(container)
 
 
 class FrequentWords(dict):
-    """Numbers words from 1 as they come; 0 stands for the end of a piece and for words that aren't frequent."""
+    """Numbers frequent words from 1 as they come; 0 stands for the end of a piece and for all other words."""
 
     def __init__(self, frequent: bytes) -> None:
         super().__init__({BREAK: 0})
         self.frequent = frequent
-        self.names = [""]
-        self.hashes = [0]
+        self.names: list[str | None] = [None]
+        self.hashes = array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word, 42)
         slot = value % FILTER_BITS
-        number = len(self.names) if self.frequent[slot >> 3] >> (slot & 7) & 1 else 0
-        if number:
-            self.names.append(word.decode())
-            self.hashes.append(value)
-        self[word] = number
+        if not self.frequent[slot >> 3] >> (slot & 7) & 1:
+            return 0
+        self[word] = number = len(self.names)
+        self.names.append(word.decode())
+        self.hashes.append(value)
         return number
 
-    def phrase(self, head: int, rest: int) -> str:
-        low = (1 << WORD_BITS) - 1
-        numbers = (head, rest >> 2 * WORD_BITS, rest >> WORD_BITS & low, rest & low)
-        return " ".join([self.names[n] for n in numbers if n])
+    def numbers(self, words: pa.DictionaryArray) -> np.ndarray:
+        # Faster than a list from Arrow, which makes an object for each word's scalar first.
+        different = words.dictionary.to_numpy(zero_copy_only=False)
+        known = np.fromiter(map(self.__getitem__, different), np.int64, len(different))
+        return known[words.indices.to_numpy()]
+
+    def phrases(self, high: np.ndarray, low: np.ndarray) -> pa.Array:
+        names = pa.array(self.names, pa.string())
+        parts = [names.take(pa.array(key >> shift & (1 << WORD_BITS) - 1)) for key in (high, low) for shift in (WORD_BITS, 0)]
+        return pc.binary_join_element_wise(*parts, " ", null_handling="skip")
 
 
 def long_phrases(ids: np.ndarray, words: FrequentWords, pairs: bytes | None, lead: int) -> Iterator[tuple]:
-    """First words and the rest of all pairs or, with a bitmap of frequent ``pairs``, of all phrases made of them.
+    """Keys of all pairs or, with a bitmap of frequent ``pairs``, of all phrases of three and four words made of them.
 
     Phrases that end within the first ``lead`` words have been counted before.
     """
     held = linked = (ids[:-1] > 0) & (ids[1:] > 0)
     size = 2
     if pairs:
-        hashes = np.array(words.hashes, np.uint64)[ids]
+        hashes = np.array(words.hashes)[ids]
         slots = (hashes[:-1] ^ hashes[1:] << np.uint64(1)) % np.uint64(FILTER_BITS)
         bits = np.frombuffer(pairs, np.uint8)[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
         held = linked = linked & (bits > 0)
@@ -211,10 +244,8 @@ def long_phrases(ids: np.ndarray, words: FrequentWords, pairs: bytes | None, lea
         if size > 2 or not pairs:
             starts = np.flatnonzero(held)
             starts = starts[starts + size > lead]
-            rest = np.zeros(len(starts), np.int64)
-            for place in range(1, size):
-                rest |= ids[starts + place] << WORD_BITS * (LONGEST - 1 - place)
-            yield ids[starts], rest
+            words_at = [ids[starts + place] if place < size else np.zeros_like(starts) for place in range(LONGEST)]
+            yield words_at[0] << WORD_BITS | words_at[1], words_at[2] << WORD_BITS | words_at[3]
         if size == LONGEST or not pairs:
             return
         size += 1
@@ -230,31 +261,28 @@ def count_phrases(texts: DataFrame, frequent: bytes, pairs: bytes | None = None)
 
         def leave(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
             words, trie = known[lang]
-            phrases, counts = [], []
-            for head, rests in trie.spill(keep):
-                for rest, n in rests:
-                    phrases.append(words.phrase(head, rest))
-                    counts.append(n)
-                if len(phrases) > CONTAINER_PHRASES:
-                    yield _rows(lang, phrases, counts)
-                    phrases, counts = [], []
-            yield _rows(lang, phrases, counts)
+            runs = [*trie.spill(keep)]
+            if not runs:
+                return
+            high, low, counts = map(np.concatenate, zip(*runs))
+            for at in range(0, len(high), CONTAINER_PHRASES):
+                part = slice(at, at + CONTAINER_PHRASES)
+                yield _rows(lang, words.phrases(high[part], low[part]), counts[part])
 
         for lang, part, goes_on in _by_language(batches):
             words, trie = known.setdefault(lang, (FrequentWords(frequent), PhraseTrie()))
-            found = tokens(part)
-            ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
+            ids = words.numbers(tokens(part))
             # A cut text goes on with the last words of the portion before, less the break at its end.
             ids = np.concatenate([tail, ids]) if goes_on else ids
-            for heads, rests in long_phrases(ids, words, pairs, len(tail) if goes_on else 0):
-                trie.add(heads, rests)
+            for high, low in long_phrases(ids, words, pairs, len(tail) if goes_on else 0):
+                trie.add(high, low)
             tail = ids[-LONGEST:-1]
             if sum(t.size for _, t in known.values()) > TRIE_PHRASES:
                 for other in known:
                     yield from leave(other, TRIE_PHRASES // 2 // len(known))
             if len(words) > KNOWN_WORDS:
                 yield from leave(lang, 0)
-                last = [words.names[i].encode() or BREAK for i in tail.tolist()]
+                last = [words.names[i].encode() if i else BREAK for i in tail.tolist()]
                 words, trie = known[lang] = FrequentWords(frequent), PhraseTrie()
                 # The text may go on, and its last words have new numbers now.
                 tail = np.array([words[w] for w in last], np.int64)

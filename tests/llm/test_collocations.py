@@ -38,7 +38,8 @@ def expected(rows, least, top):
 @pytest.mark.parametrize("small", [False, True])
 def test_phrases_match_plain_counting(spark, monkeypatch, small):
     if small:  # every limit is met: cut texts, burst containers, spilled subtrees, forgotten words
-        for name, value in {"SLICE": 50, "TRIE_PHRASES": 60, "CONTAINER_PHRASES": 4, "KNOWN_WORDS": 12}.items():
+        for name, value in {"SLICE": 50, "TRIE_PHRASES": 60, "CONTAINER_PHRASES": 4, "KNOWN_WORDS": 12,
+                            "WORD_COUNTS": 40}.items():
             monkeypatch.setattr(collocations, name, value)
     draw = random.Random(3)
     words = ["New", "york", "of", "the", "é x", "THE", "a\x1cb", "ÉTÉ", "été", "#", "rare"]
