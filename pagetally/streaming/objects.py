@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.dictionary import NameList
@@ -23,18 +23,6 @@ from pagetally.sinks.writers import read_loads, stored, write_loads, write_table
 from pagetally.streaming.ingest import run_available
 
 
-def with_runs(listed: DataFrame) -> DataFrame:
-    """Give each run of consecutive manifest lines one load, named by its first and last line.
-
-    The run log states loads as line ranges, so a load must not span lines of others.
-    """
-    place = F.row_number().over(Window.partitionBy("period").orderBy("file_seq"))
-    run = Window.partitionBy("period", "_run")
-    return listed.withColumn("_run", F.col("file_seq") - place).withColumn(
-        "load_id", F.format_string("%08d-%08d", F.min("file_seq").over(run), F.max("file_seq").over(run))
-    ).drop("_run")
-
-
 def resume_from_objects(objects: DataFrame, listings: DataFrame, loads: DataFrame, names: NameList,
                         store: str, log_path: str, quarantine: str, checkpoint: str) -> None:
     """Load the files of all manifest lines that no committed load covers.
@@ -44,11 +32,13 @@ def resume_from_objects(objects: DataFrame, listings: DataFrame, loads: DataFram
     ``loads`` is the run log so far, to which the loads written here are added
     at ``log_path``. Files that don't unpack to their end are listed in
     ``quarantine``; their lines stay open, so a run with a new checkpoint tries
-    them again.
+    them again. Each line becomes one load, as the run log states loads as line
+    ranges and the lines of a trigger needn't follow each other.
     """
     names.validate()
     spark = objects.sparkSession
-    pending = with_done(listings, run_log(loads, log_path)).where("not done").drop("done")
+    pending = with_done(listings, run_log(loads, log_path)).where("not done").select(
+        "period", "file_seq", "path", F.format_string("%08d-%08d", "file_seq", "file_seq").alias("load_id"))
     # Stored, because the log that decides what is pending grows with each trigger.
     pending = stored(pending, f"{run_folder(spark, 'pending-lines')}/lines")
 
@@ -56,15 +46,17 @@ def resume_from_objects(objects: DataFrame, listings: DataFrame, loads: DataFram
         started = datetime.now(timezone.utc)
         work = run_folder(spark, "resumed-trigger")
         # Files without a pending line are left out before they are unpacked.
-        wanted = batch.join(pending.select("path").distinct(), "path", "left_semi")
+        wanted = batch.join(pending, "path", "left_semi")
         mentions = stored(object_mentions(wanted, names), f"{work}/mentions")
-        broken = mentions.where("not is_whole").select("path").distinct()
-        write_table(broken.withColumn("trigger", F.lit(f"{batch_id:08d}")), quarantine, ["trigger"])
+        lines = pending.join(batch, "path", "left_semi")
+        broken = mentions.where("not is_whole").select("path")
+        # Most triggers have no broken file, and each job adds to the fixed time of a trigger.
+        if not broken.isEmpty():
+            write_table(broken.distinct().withColumn("trigger", F.lit(f"{batch_id:08d}")), quarantine, ["trigger"])
+            lines = lines.join(broken, "path", "left_anti")
 
-        arrived = pending.join(batch.select("path").distinct(), "path", "left_semi").join(broken, "path", "left_anti")
-        lines = stored(with_runs(arrived), f"{work}/lines")
         copies = mentions.where("is_whole").join(lines, "path")
-        write_loads(merge_index(copies, keys=("period", "load_id", "url")), store, lines)
+        write_loads(merge_index(copies, keys=("period", "load_id", "url")), store, lines, by_range=False)
         log_committed(lines, log_path, started)
 
     run_available(objects.select("path", "content"), load_files, checkpoint)

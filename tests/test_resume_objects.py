@@ -96,6 +96,22 @@ def test_a_stop_between_writing_and_logging_repeats_nothing(spark, monkeypatch):
     assert sorted(covered) == [1, 3, 4, 5]
 
 
+def test_a_line_has_the_same_load_in_triggers_of_any_size(spark, monkeypatch):
+    crawl = Crawl(spark)
+    crawl.arrive("d", "a")
+
+    def stop(*args):
+        raise RuntimeError("the machine went down")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(resume, "log_committed", stop)
+        with pytest.raises(Exception, match="went down"):
+            crawl.resume(files=2)
+    crawl.resume("new-checkpoint", files=1)
+    assert crawl.logged() == [(3, 4), (4, 5)]
+    assert sorted(r["url"] for r in read_loads(spark, f"{crawl.run}/index").collect()) == ["u1", "u4"]
+
+
 def test_records_are_split_alike_in_pieces_of_any_size():
     data = b"WARC/1.0\r\na\r\n\r\nx\r\n\r\nWARC/1.0\r\nb\r\n\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\nWARC/1.0\r\nc\r\n\r\nWARC\r\n\r\n"
     whole = list(split_records([data]))
